@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swarmlens.operators import drones, enrich
+from swarmlens.operators import drones, enrich, panels, zones
 from swarmlens.sources import tables
 
 
@@ -55,3 +55,89 @@ def drone_battery_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disabled_drones(spark: SparkSession, data_dir: str) -> DataFrame:
     return drones.disabled_drones(_events(spark, data_dir))
+
+
+# --- zone lifecycle -------------------------------------------------------------------
+
+
+def zone_processing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_processing_times(_events(spark, data_dir))
+
+
+def mean_zone_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.mean_zone_processing_time(_events(spark, data_dir))
+
+
+def zone_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_duration_stats(_events(spark, data_dir))
+
+
+def drone_zone_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.drone_zone_durations(_events(spark, data_dir))
+
+
+def zone_time_and_drain_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_time_and_drain_by_mode(_events(spark, data_dir))
+
+
+def zone_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_funnel(_events(spark, data_dir))
+
+
+def zone_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_lifecycle(_events(spark, data_dir))
+
+
+def double_claimed_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.double_claimed_zones(_events(spark, data_dir))
+
+
+# --- dashboard panels -----------------------------------------------------------------
+
+
+def event_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.event_kpis(_events(spark, data_dir))
+
+
+def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.event_type_distribution(_events(spark, data_dir))
+
+
+def spatial_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.spatial_density(_events(spark, data_dir))
+
+
+def spatial_density_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.spatial_density_by_type(_events(spark, data_dir))
+
+
+def battery_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.battery_by_priority(_events(spark, data_dir))
+
+
+def priority_battery_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.priority_battery_matrix(_events(spark, data_dir))
+
+
+def battery_box_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.battery_box_by_tier(_events(spark, data_dir))
+
+
+def battery_box_by_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.battery_box_by_efficiency(_events(spark, data_dir))
+
+
+def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.event_quality_report(_events(spark, data_dir))
+
+
+def event_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.event_time_histogram(_events(spark, data_dir))
+
+
+def repeated_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.repeated_event_rows(_events(spark, data_dir))
+
+
+def event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.event_preview(_events(spark, data_dir))
