@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swarmlens.operators import drones, enrich, panels, zones
+from swarmlens.operators import drones, enrich, geofence, panels, zones
 from swarmlens.sources import tables
 
 
@@ -141,3 +141,14 @@ def repeated_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.event_preview(_events(spark, data_dir))
+
+
+# --- geofences ------------------------------------------------------------------------
+
+
+def geofence_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geofence.within_fence(_events(spark, data_dir), tables.geofences(spark, data_dir), 1)
+
+
+def geofence_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geofence.fence_event_counts(_events(spark, data_dir), tables.geofences(spark, data_dir))
