@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swarmlens.operators import drones, enrich, geofence, panels, zones
-from swarmlens.sources import tables
+from swarmlens.plans import batch, dashboard, ingest
+from swarmlens.plans.storage import dataset_root
+from swarmlens.sources import csv_files, landed, tables
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +154,82 @@ def geofence_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geofence_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return geofence.fence_event_counts(_events(spark, data_dir), tables.geofences(spark, data_dir))
+
+
+# --- stored tables, exports and landed files ------------------------------------------
+
+
+def _root(spark: SparkSession, data_dir: str) -> str:
+    return dataset_root(spark, data_dir)
+
+
+def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.store_enriched(spark, _events(spark, data_dir), _root(spark, data_dir))
+
+
+def event_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _events(spark, data_dir)
+    stored = batch.store_enriched(spark, events, _root(spark, data_dir))
+    return panels.row_counts(events, stored)
+
+
+def event_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.export_event_report(spark, _events(spark, data_dir), _root(spark, data_dir))
+
+
+def drone_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.export_drone_report(spark, _events(spark, data_dir), _root(spark, data_dir))
+
+
+def report_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _root(spark, data_dir)
+    batch.export_drone_report(spark, _events(spark, data_dir), root)
+    return csv_files.read_drone_report(spark, batch.report_file(spark, root, "drone_report"))
+
+
+def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.report_kpis(drones.drone_report(_events(spark, data_dir)))
+
+
+def efficiency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.efficiency_distribution(drones.drone_report(_events(spark, data_dir)))
+
+
+def zones_vs_battery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panels.zones_vs_battery(drones.drone_report(_events(spark, data_dir)))
+
+
+def landed_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_landed(spark, tables.landed_files(spark, data_dir), _root(spark, data_dir))
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.quarantine_rejects(spark, tables.landed_files(spark, data_dir), _root(spark, data_dir))
+
+
+def landed_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.file_checks(tables.landed_files(spark, data_dir))
+
+
+def inferred_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.load_inferred(spark, tables.landed_files(spark, data_dir), _root(spark, data_dir))
+
+
+def fleet_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.run_fleet_batch(spark, tables.landed_files(spark, data_dir), _root(spark, data_dir))
+
+
+def enriched_events_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.refresh_enriched(
+        spark, _events(spark, data_dir), tables.landed_files(spark, data_dir), _root(spark, data_dir)
+    )
+
+
+def drone_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.upsert_drone_summary(
+        spark, _events(spark, data_dir), tables.landed_files(spark, data_dir), _root(spark, data_dir)
+    )
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.refresh_dashboard(spark, _events(spark, data_dir), _root(spark, data_dir))

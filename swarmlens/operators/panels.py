@@ -19,6 +19,7 @@ from swarmlens.functions.columns import (
     event_time,
     grid_bin,
     is_present,
+    mean_label,
     nan_to_null,
     percent_label,
     zone_priority,
@@ -302,3 +303,30 @@ EVENT_ROW_COUNTS_SQL = """
 SELECT 'Total rows in events:' AS label, count(*) AS n_rows FROM drone_events
 UNION ALL SELECT 'Rows in drone_analytics:', count(*) FROM drone_events
 """
+
+
+# --- panels over the exported drone report --------------------------------------------
+
+
+def report_kpis(report: DataFrame) -> DataFrame:
+    """One row: report rows, distinct non-NULL drones, mean processed_zones and its label."""
+    kpis = report.agg(
+        F.count("*").alias("report_rows"),
+        F.count_distinct("drone_id").alias("distinct_drones"),
+        F.avg("processed_zones").alias("avg_processed_zones"),
+    )
+    return kpis.withColumn("mean_label", mean_label("avg_processed_zones"))
+
+
+def efficiency_distribution(report: DataFrame) -> DataFrame:
+    """Report rows per drone efficiency class, most frequent first."""
+    return (
+        report.groupBy("drone_efficiency")
+        .agg(F.count("*").alias("count"))
+        .orderBy(F.desc("count"), F.asc("drone_efficiency"))
+    )
+
+
+def zones_vs_battery(report: DataFrame) -> DataFrame:
+    """One scatter point per report row: mean work battery against processed events."""
+    return report.select("drone_id", "avg_battery_during_mission", "processed_zones")

@@ -13,10 +13,12 @@ Old versions are kept; pruning them is left to the storage's retention policy.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"v=(\d{6,})$")
 COMMIT_MARKER = "_COMMITTED"
@@ -75,11 +77,6 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _fs(spark, src)
-    return bool(fs.rename(hsrc, _fs(spark, dst)[1]))
-
-
 class VersionedTable:
     """A folder of numbered versions, each committed whole by a marker file."""
 
@@ -110,21 +107,47 @@ class VersionedTable:
         return None if v is None else posixpath.join(self.version_path(v), part)
 
     def read(self, part: str = "data", fmt: str = "parquet") -> DataFrame | None:
-        path = self.current_path(part)
-        if path is None:
+        """The part of the newest committed version, read with the schema it was written with."""
+        version = self.current_version()
+        if version is None:
             return None
-        return self.spark.read.format(fmt).load(path)
+        base = self.version_path(version)
+        schema = T.StructType.fromJson(json.loads(read_text_file(self.spark, posixpath.join(base, f"_{part}.schema"))))
+        return self.spark.read.format(fmt).schema(schema).load(posixpath.join(base, part))
 
-    def commit(self, parts: dict[str, DataFrame], fmt: str = "parquet") -> int:
-        """Write every part into a fresh version folder, then mark it committed.
+    def begin(self) -> int:
+        """Number of a fresh version folder, above every existing one, committed or not.
 
-        The new folder number is above every existing one, committed or not, so
-        an interrupted earlier attempt is never reused or mixed in.
+        An interrupted earlier attempt is therefore never reused or mixed in.
         """
         versions = self._versions()
-        version = (versions[-1] + 1) if versions else 1
+        return (versions[-1] + 1) if versions else 1
+
+    def mark_committed(self, version: int) -> None:
+        write_text_file(self.spark, posixpath.join(self.version_path(version), COMMIT_MARKER), f"{version}\n")
+
+    def commit(self, parts: dict[str, DataFrame], fmt: str = "parquet") -> int:
+        """Write every part into a fresh version folder, then mark it committed."""
+        version = self.begin()
         base = self.version_path(version)
         for name, df in parts.items():
             df.write.format(fmt).mode("errorifexists").save(posixpath.join(base, name))
-        write_text_file(self.spark, posixpath.join(base, COMMIT_MARKER), f"{version}\n")
+            # Kept beside the data so empty parts read back with their columns.
+            write_text_file(self.spark, posixpath.join(base, f"_{name}.schema"), df.schema.json())
+        self.mark_committed(version)
         return version
+
+
+def dataset_root(spark: SparkSession, data_dir: str) -> str:
+    """Storage folder for tables derived from the data folder `data_dir`.
+
+    Named after the folder plus a short digest of its full path, so jobs over
+    different data folders never share stored tables.
+    """
+    import hashlib
+    import os
+
+    full = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", posixpath.basename(full.rstrip("/"))) or "data"
+    digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:10]
+    return posixpath.join(storage_root(spark), "swarmlens", f"{name}-{digest}")
