@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swarmlens.operators import drones, enrich, geofence, panels, zones
+from swarmlens.operators import classifier, drones, enrich, geofence, panels, zones
 from swarmlens.plans import batch, dashboard, ingest
 from swarmlens.plans.storage import dataset_root
 from swarmlens.sources import csv_files, landed, tables
@@ -233,3 +233,35 @@ def drone_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh_dashboard(spark, _events(spark, data_dir), _root(spark, data_dir))
+
+
+# --- event classifier -----------------------------------------------------------------
+
+
+def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.category_index(enrich.complete_rows(_events(spark, data_dir)))
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.feature_vectors(_events(spark, data_dir))
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.split(enrich.complete_rows(_events(spark, data_dir)))
+
+
+def event_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.EventClassifier(_events(spark, data_dir)).accuracy()
+
+
+def event_classifier_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = classifier.EventClassifier(_events(spark, data_dir))
+    return model.predict(model.test).select(
+        "event_type", "predicted_event_type", "drone_id", "zone_id", "battery", "state"
+    )
+
+
+def event_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = classifier.EventClassifier(_events(spark, data_dir))
+    landed_rows = landed.parse_landed(tables.landed_files(spark, data_dir))
+    return model.score(landed_rows).select("path", "line_no", "event_type", "predicted_event_type")
