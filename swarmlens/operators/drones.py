@@ -23,12 +23,13 @@ from swarmlens.functions.columns import (
 from swarmlens.operators.enrich import is_priority_work, processed_counts
 from swarmlens.schema import DISABLED, PROCESSED, REPORT_COLUMNS
 
-# Leaderboard order: throughput, then mean work battery, then id; NULLs last.
-LEADERBOARD_ORDER = (
-    F.desc("processed_zones"),
-    F.desc_nulls_last("avg_battery_during_mission"),
-    F.asc_nulls_last("drone_id"),
-)
+def leaderboard_order() -> list:
+    """Leaderboard order: throughput, then mean work battery, then id; NULLs last."""
+    return [
+        F.desc("processed_zones"),
+        F.desc_nulls_last("avg_battery_during_mission"),
+        F.asc_nulls_last("drone_id"),
+    ]
 
 
 def drone_summary(events: DataFrame, near: float = 200.0) -> DataFrame:
@@ -58,12 +59,12 @@ def drone_summary(events: DataFrame, near: float = 200.0) -> DataFrame:
 
 def leaderboard(events: DataFrame, k: int = 10, near: float = 200.0) -> DataFrame:
     """Top `k` drones of the summary, in leaderboard order."""
-    return drone_summary(events, near=near).orderBy(*LEADERBOARD_ORDER).limit(k)
+    return drone_summary(events, near=near).orderBy(*leaderboard_order()).limit(k)
 
 
 def drone_report(events: DataFrame, limit: int = 1000, near: float = 200.0) -> DataFrame:
     """Drone-grain report: the summary in leaderboard order, battery as DECIMAL(5,2)."""
-    top = drone_summary(events, near=near).orderBy(*LEADERBOARD_ORDER).limit(limit)
+    top = drone_summary(events, near=near).orderBy(*leaderboard_order()).limit(limit)
     return top.withColumn(
         "avg_battery_during_mission", report_decimal("avg_battery_during_mission")
     ).select(*REPORT_COLUMNS)

@@ -14,7 +14,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.operators.drones import LEADERBOARD_ORDER, drone_report, event_report, leaderboard
+from swarmlens.operators.drones import drone_report, event_report, leaderboard
 from swarmlens.operators.enrich import enrich, is_priority_work
 from swarmlens.functions.columns import efficiency_class, nan_to_null
 from swarmlens.operators.panels import row_counts
@@ -199,7 +199,6 @@ def upsert_drone_summary(spark: SparkSession, base_events: DataFrame, files: Dat
 
 
 __all__ = [
-    "LEADERBOARD_ORDER",
     "REPORT_COLUMNS",
     "drone_partials",
     "export_drone_report",
