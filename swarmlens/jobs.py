@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swarmlens.operators import classifier, drones, enrich, geofence, panels, zones
+from swarmlens.operators import approx, classifier, drones, enrich, geofence, panels, sampling, zones
 from swarmlens.plans import batch, dashboard, ingest
 from swarmlens.plans.storage import dataset_root
 from swarmlens.sources import csv_files, landed, tables
@@ -265,3 +265,34 @@ def event_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = classifier.EventClassifier(_events(spark, data_dir))
     landed_rows = landed.parse_landed(tables.landed_files(spark, data_dir))
     return model.score(landed_rows).select("path", "line_no", "event_type", "predicted_event_type")
+
+
+# --- approximate figures and samples --------------------------------------------------
+
+
+def approx_event_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_event_kpis(_events(spark, data_dir))
+
+
+def approx_battery_box_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_battery_box_by_tier(_events(spark, data_dir))
+
+
+def approx_zone_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_zone_duration_quantiles(_events(spark, data_dir))
+
+
+def approx_drone_battery_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_drone_battery_median(_events(spark, data_dir))
+
+
+def approx_top_drones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_drones(_events(spark, data_dir))
+
+
+def event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.event_sample(_events(spark, data_dir))
+
+
+def sampled_spatial_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sampled_spatial_density(_events(spark, data_dir))
