@@ -89,7 +89,11 @@ def split(clean: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataF
 def train_event_classifier(
     train: DataFrame, num_trees: int = 50, max_depth: int = 10, seed: int = 42
 ) -> RandomForestClassificationModel:
-    """Random forest (Gini, 32 bins) predicting `label` from `features`."""
+    """Random forest (Gini, 32 bins) predicting `label` from `features`.
+
+    Node ids are cached with the training rows and more nodes are split per
+    pass over the data; neither changes the forest, only how often it rescans.
+    """
     rf = RandomForestClassifier(
         labelCol="label",
         featuresCol="features",
@@ -98,6 +102,8 @@ def train_event_classifier(
         seed=seed,
         impurity="gini",
         maxBins=32,
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     )
     return rf.fit(train)
 
@@ -108,8 +114,12 @@ class EventClassifier:
     def __init__(self, events: DataFrame, test_fraction: float = 0.2, seed: int = 42, **forest):
         clean = complete_rows(events)
         self.index = category_index(clean).persist()
-        rows = split(clean, test_fraction, seed)
-        self.rows = assemble(with_indexes(rows, self.index)).persist()
+        rows = assemble(with_indexes(split(clean, test_fraction, seed), self.index))
+        # Training rescans these rows once per tree level; spread them over every core.
+        parallelism = events.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < parallelism:
+            rows = rows.repartition(parallelism)
+        self.rows = rows.persist()
         self.train = self.rows.where(F.col("split") == "train")
         self.test = self.rows.where(F.col("split") == "test")
         self.model = train_event_classifier(self.train, seed=seed, **forest)

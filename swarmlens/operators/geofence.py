@@ -66,11 +66,14 @@ def fence_event_counts(
         return _fence_event_counts_indexed(events, fences)
     if not rows:
         return events.sparkSession.createDataFrame([], "fence_id bigint, event_type string, events bigint")
-    counts = events.groupBy("event_type").agg(
-        *[
-            F.count_if(strictly_inside_polygon("x", "y", _vertices(r))).alias(f"f{i}")
-            for i, r in enumerate(rows)
-        ]
+    # Flags first, in a projection of their own, so the aggregate stays small enough
+    # for generated code.
+    flags = events.select(
+        "event_type",
+        *[strictly_inside_polygon("x", "y", _vertices(r)).alias(f"f{i}") for i, r in enumerate(rows)],
+    )
+    counts = flags.groupBy("event_type").agg(
+        *[F.count_if(F.col(f"f{i}")).alias(f"f{i}") for i in range(len(rows))]
     )
     pairs = ", ".join(f"{int(r['fence_id'])}L, f{i}" for i, r in enumerate(rows))
     long = counts.select(
