@@ -296,3 +296,14 @@ def event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_spatial_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sampled_spatial_density(_events(spark, data_dir))
+
+
+# --- further fleet figures ------------------------------------------------------------
+
+
+def zone_claim_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_claim_latency(_events(spark, data_dir))
+
+
+def drone_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drones.drone_reliability(_events(spark, data_dir))

@@ -21,7 +21,7 @@ from swarmlens.functions.columns import (
     report_decimal,
 )
 from swarmlens.operators.enrich import is_priority_work, processed_counts
-from swarmlens.schema import DISABLED, PROCESSED, REPORT_COLUMNS
+from swarmlens.schema import CLAIMED, DISABLED, PROCESSED, REPORT_COLUMNS
 
 def leaderboard_order() -> list:
     """Leaderboard order: throughput, then mean work battery, then id; NULLs last."""
@@ -221,3 +221,33 @@ FROM drone_events
 WHERE event_type = 'drone_disabled' AND drone_id IS NOT NULL
 GROUP BY drone_id
 """
+
+
+def drone_reliability(events: DataFrame) -> DataFrame:
+    """Per worker drone (id >= 0): claim and processing events, failures, failures per 100 work events.
+
+    The rate is NULL for drones with failures but no work events.
+    """
+    t = F.col("event_type")
+    per_drone = events.where(F.col("drone_id") >= 0).groupBy("drone_id").agg(
+        F.count_if(t.isin(CLAIMED, PROCESSED)).alias("work_events"),
+        F.count_if(t == DISABLED).alias("failures"),
+    )
+    rate = F.try_divide(F.col("failures") * F.lit(100.0), F.col("work_events"))
+    return per_drone.where((F.col("work_events") > 0) | (F.col("failures") > 0)).select(
+        "drone_id", "work_events", "failures", rate.alias("failures_per_100_work")
+    )
+
+
+DRONE_RELIABILITY_SQL = """
+SELECT drone_id,
+       count(*) FILTER (WHERE event_type IN ('zone_claimed', 'zone_processed')) AS work_events,
+       count(*) FILTER (WHERE event_type = 'drone_disabled') AS failures,
+       CASE WHEN count(*) FILTER (WHERE event_type IN ('zone_claimed', 'zone_processed')) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE event_type = 'drone_disabled') * 100.0
+                 / count(*) FILTER (WHERE event_type IN ('zone_claimed', 'zone_processed')) END
+         AS failures_per_100_work
+FROM drone_events WHERE drone_id >= 0
+GROUP BY drone_id
+HAVING count(*) FILTER (WHERE event_type IN ('zone_claimed', 'zone_processed', 'drone_disabled')) > 0
+"""

@@ -19,7 +19,7 @@ from swarmlens.operators.enrich import enrich, is_priority_work
 from swarmlens.functions.columns import efficiency_class, nan_to_null
 from swarmlens.operators.panels import row_counts
 from swarmlens.plans.storage import VersionedTable
-from swarmlens.schema import EVENT_COLUMNS, PROCESSED, REPORT_COLUMNS
+from swarmlens.schema import EVENT_COLUMNS, PROCESSED
 from swarmlens.sources import csv_files
 from swarmlens.sources.landed import parse_landed
 
@@ -199,7 +199,6 @@ def upsert_drone_summary(spark: SparkSession, base_events: DataFrame, files: Dat
 
 
 __all__ = [
-    "REPORT_COLUMNS",
     "drone_partials",
     "export_drone_report",
     "export_event_report",

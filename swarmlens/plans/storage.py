@@ -13,7 +13,9 @@ Old versions are kept; pruning them is left to the storage's retention policy.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import os
 import posixpath
 import re
 
@@ -144,9 +146,6 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     Named after the folder plus a short digest of its full path, so jobs over
     different data folders never share stored tables.
     """
-    import hashlib
-    import os
-
     full = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", posixpath.basename(full.rstrip("/"))) or "data"
     digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:10]

@@ -38,13 +38,6 @@ EVENT_SCHEMA = T.StructType(
 )
 
 DOUBLE_COLUMNS = tuple(f.name for f in EVENT_SCHEMA if isinstance(f.dataType, T.DoubleType))
-NUMERIC_COLUMNS = tuple(
-    f.name for f in EVENT_SCHEMA if not isinstance(f.dataType, T.StringType)
-)
-
-# Landed raw files: the shape of Spark's binaryFile source, plus the table name used
-# for a stored copy of it.
-LANDED_FILE_COLUMNS = ("path", "modification_time", "length", "content")
 
 # The CSV header line every landed file should start with.
 EVENT_HEADER = ",".join(EVENT_COLUMNS)

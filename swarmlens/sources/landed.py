@@ -42,8 +42,6 @@ _CP1251_SRC, _CP1251_DST = _cp1251_map()
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-LINE_COLUMNS = ("path", "line_no", "line")
-
 
 def decode_cp1251(content: Column | str) -> Column:
     """Windows-1251 bytes as a string."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from swarmlens.schema import EVENT_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,7 +44,6 @@ def geofences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "EVENT_COLUMNS",
     "events",
     "geofences",
     "landed_files",

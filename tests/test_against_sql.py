@@ -44,6 +44,8 @@ CASES = {
     "drone_zone_durations": (jobs.drone_zone_durations, zones.DRONE_ZONE_DURATIONS_SQL, False),
     "zone_time_and_drain_by_mode": (jobs.zone_time_and_drain_by_mode, zones.ZONE_TIME_AND_DRAIN_BY_MODE_SQL, False),
     "category_index": (jobs.category_index, classifier.CATEGORY_INDEX_SQL, False),
+    "zone_claim_latency": (jobs.zone_claim_latency, zones.ZONE_CLAIM_LATENCY_SQL, False),
+    "drone_reliability": (jobs.drone_reliability, drones.DRONE_RELIABILITY_SQL, False),
 }
 
 
