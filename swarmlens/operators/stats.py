@@ -1,28 +1,125 @@
 """Distribution summaries: exact quantiles and box-plot statistics.
 
-Quantiles use Spark's exact `percentile` aggregate (linear interpolation at
-position p * (n - 1)). It combines partial results map-side; its final state
-per group is a map from distinct value to count, so memory follows the number
-of distinct values in a group, not its row count. The fleet's values are
-one-decimal batteries, per-drone means and three-decimal durations.
+Quantiles are exact, by linear interpolation between sorted values at position
+p * (n - 1). Values are first reduced to (group, value, count) rows with
+map-side combining. If the largest group then has at most
+`MAX_DISTINCT_PER_TASK` distinct values, Spark's `percentile` aggregate
+finishes the job; its final state per group is a map of those distinct values
+held by one task, and the check bounds it. Beyond the bound the ranks are
+found without gathering a group: approximate quantile edges cut each group's
+distinct values into buckets of similar size, bucket totals give each
+bucket's rank offset, a running count inside each bucket gives every value's
+rank range, and only the few values at the wanted ranks are picked out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q1", "median", "q3")
 
+# Largest number of distinct values per group that one task may hold.
+MAX_DISTINCT_PER_TASK = 1_000_000
 
-def _quartile_columns(value: Column) -> list[Column]:
-    qs = F.percentile(value, list(QUARTILES))
-    return [qs[0].alias("q1"), qs[1].alias("median"), qs[2].alias("q3")]
+
+def value_counts(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """keys, value, _c: each distinct non-NULL value of a group with its number of rows."""
+    return (
+        values.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count("*").alias("_c"))
+    )
+
+
+def exact_quantiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    max_distinct: int = MAX_DISTINCT_PER_TASK,
+) -> DataFrame:
+    """keys plus one column per name: exact quantiles of `value` from `value_counts` rows."""
+    keys = list(keys)
+    sizes = counts.groupBy(*keys).agg(F.count("*").alias("_d")) if keys else counts.agg(F.count("*").alias("_d"))
+    largest = sizes.agg(F.max("_d")).first()[0] or 0
+    if largest <= max_distinct:
+        qs = F.percentile(F.col(value), list(probs), F.col("_c")).alias("_q")
+        grouped = counts.groupBy(*keys).agg(qs) if keys else counts.agg(qs)
+        return grouped.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return _ranked_quantiles(counts, keys, value, probs, names)
 
 
-def box_stats(values: DataFrame, by: str | Sequence[str], value: str) -> DataFrame:
+def _ranked_quantiles(
+    counts: DataFrame, keys: list[str], value: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    spark = counts.sparkSession
+    buckets = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    v = F.col(value)
+    # Approximate edges split each group's distinct values into buckets of similar size;
+    # a value's bucket is the number of edges below it, so it is fixed by the value alone.
+    edges = F.percentile_approx(v, [i / buckets for i in range(1, buckets)], 10_000)
+    if keys:
+        with_edges = counts.join(counts.groupBy(*keys).agg(edges.alias("_edges")), keys)
+    else:
+        with_edges = counts.withColumn("_edges", counts.agg(edges).scalar())
+    bucketed = with_edges.withColumn(
+        "_b", F.aggregate("_edges", F.lit(0), lambda acc, e: acc + F.when(e < v, 1).otherwise(0))
+    ).drop("_edges")
+    # Rows before each bucket of a group come from a table of buckets x groups.
+    totals = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys,
+        "_b",
+        F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"),
+        F.sum("_bt").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    local = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        bucketed.withColumn("_cum", F.sum("_c").over(local))
+        .join(offsets, [*keys, "_b"])
+        .withColumn("_end", F.col("_off") + F.col("_cum") - 1)
+        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    )
+    picked = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.floor(pos)
+        hi = F.least(lo + 1, F.col("_n") - 1)
+        frac = pos - lo
+        for side, rank in (("lo", lo), ("hi", hi)):
+            picked.append(
+                ranked.where((F.col("_start") <= rank) & (rank <= F.col("_end"))).select(
+                    *keys, F.lit(i).alias("_i"), F.lit(side).alias("_side"), v.alias("_v"), frac.alias("_f")
+                )
+            )
+    rows = picked[0]
+    for df in picked[1:]:
+        rows = rows.unionByName(df)
+    picks = [
+        F.max(F.when((F.col("_i") == i) & (F.col("_side") == side), F.col(col))).alias(f"{side}{i}{col}")
+        for i in range(len(probs))
+        for side in ("lo", "hi")
+        for col in ("_v", "_f")
+    ]
+    wide = rows.groupBy(*keys).agg(*picks) if keys else rows.agg(*picks)
+    return wide.select(
+        *keys,
+        *[
+            (F.col(f"lo{i}_v") + F.col(f"lo{i}_f") * (F.col(f"hi{i}_v") - F.col(f"lo{i}_v"))).alias(n)
+            for i, n in enumerate(names)
+        ],
+    )
+
+
+def box_stats(
+    values: DataFrame, by: str | Sequence[str], value: str, max_distinct: int = MAX_DISTINCT_PER_TASK
+) -> DataFrame:
     """Box-plot statistics of `value` per group of `by`.
 
     n, min, q1, median, q3, max, the 1.5 IQR whiskers (most extreme values
@@ -31,46 +128,62 @@ def box_stats(values: DataFrame, by: str | Sequence[str], value: str) -> DataFra
     """
     keys = [by] if isinstance(by, str) else list(by)
     v = F.col(value)
-    present = values.where(v.isNotNull())
-    quart = present.groupBy(*keys).agg(
-        F.count(v).alias("n"),
-        F.min(v).alias("min"),
-        *_quartile_columns(v),
-        F.max(v).alias("max"),
+    counts = value_counts(values, keys, value)
+    basic = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("n"), F.min(v).alias("min"), F.max(v).alias("max")
     )
+    quart = exact_quantiles(counts, keys, value, QUARTILES, QUARTILE_NAMES, max_distinct)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
-        *keys,
-        (F.col("q1") - 1.5 * iqr).alias("_lo"),
-        (F.col("q3") + 1.5 * iqr).alias("_hi"),
+        *keys, (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi")
     )
     # One fence row per group: the join is against a table as small as the number of groups.
     whiskers = (
-        present.join(fences, keys)
+        counts.join(fences, keys)
         .groupBy(*keys)
         .agg(
             F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
             F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-            F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
+            F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("_c")).otherwise(0)).alias("outliers"),
         )
     )
-    return quart.join(whiskers, keys).select(
-        *keys, "n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "outliers"
+    return (
+        basic.join(quart, keys)
+        .join(whiskers, keys)
+        .select(
+            *keys,
+            F.col("n").cast("long").alias("n"),
+            "min",
+            "q1",
+            "median",
+            "q3",
+            "max",
+            "lower_whisker",
+            "upper_whisker",
+            F.col("outliers").cast("long").alias("outliers"),
+        )
     )
 
 
-def quantile_summary(values: DataFrame, value: str, count_name: str = "n") -> DataFrame:
+def quantile_summary(
+    values: DataFrame, value: str, count_name: str = "n", max_distinct: int = MAX_DISTINCT_PER_TASK
+) -> DataFrame:
     """One row: count, mean, min, exact quartiles and max of `value` (NULLs ignored).
 
     All but the count are NULL when there are no values.
     """
     v = F.col(value)
-    return values.agg(
-        F.count(v).alias(count_name),
-        F.avg(v).alias("mean"),
-        F.min(v).alias("min"),
-        *_quartile_columns(v),
-        F.max(v).alias("max"),
+    basic = values.agg(
+        F.count(v).alias(count_name), F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+    quart = exact_quantiles(value_counts(values, [], value), [], value, QUARTILES, QUARTILE_NAMES, max_distinct)
+    # The quartiles are a one-row table; each is read as a scalar subquery.
+    return basic.select(
+        count_name,
+        "mean",
+        "min",
+        *[quart.select(n).scalar().alias(n) for n in QUARTILE_NAMES],
+        "max",
     )
 
 
