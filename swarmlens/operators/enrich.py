@@ -30,27 +30,37 @@ def processed_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def with_processed_zones(events: DataFrame) -> DataFrame:
-    """Attach each row's drone's processed-event count (NULL drone ids form one group)."""
-    counts = processed_counts(events).withColumnRenamed("drone_id", "_drone_id")
-    joined = events.join(counts, events["drone_id"].eqNullSafe(counts["_drone_id"]), "left")
-    return joined.drop("_drone_id")
-
-
-def enrich(events: DataFrame) -> DataFrame:
-    """The ten event columns (NaN battery as NULL) plus the four derived columns."""
+def row_local_enrichment(events: DataFrame) -> DataFrame:
+    """The ten event columns (NaN battery as NULL) plus the derived columns that depend on
+    the row alone: dist_to_center, zone_priority_class, battery_status."""
     base = events.withColumn("battery", nan_to_null("battery"))
-    with_counts = with_processed_zones(base)
     dist = dist_to_center("x", "y")
-    return with_counts.select(
+    return base.select(
         *EVENT_COLUMNS,
         dist.alias("dist_to_center"),
-        F.coalesce(F.col("processed_zones"), F.lit(0)).cast("long").alias("processed_zones"),
         zone_priority(dist).alias("zone_priority_class"),
         battery_status("battery").alias("battery_status"),
     )
 
 
+def attach_processed(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Enriched rows from row-local rows and per-drone counts (drone_id, processed_zones)."""
+    counts = counts.withColumnRenamed("drone_id", "_drone_id").withColumnRenamed("processed_zones", "_pz")
+    joined = rows.join(counts, rows["drone_id"].eqNullSafe(counts["_drone_id"]), "left")
+    return joined.select(
+        *EVENT_COLUMNS,
+        "dist_to_center",
+        F.coalesce(F.col("_pz"), F.lit(0)).cast("long").alias("processed_zones"),
+        "zone_priority_class",
+        "battery_status",
+    )
+
+
+def enrich(events: DataFrame) -> DataFrame:
+    """The ten event columns (NaN battery as NULL) plus the four derived columns."""
+    return attach_processed(row_local_enrichment(events), processed_counts(events))
+
+
 def is_priority_work(x="x", y="y", event_type="event_type", near: float = 200.0):
     """High-priority claim or processing row: exact type and distance under `near`."""
     t = F.col(event_type) if isinstance(event_type, str) else event_type

@@ -18,6 +18,7 @@ from swarmlens.operators.drones import drone_report, event_report, leaderboard
 from swarmlens.operators.enrich import enrich, is_priority_work
 from swarmlens.functions.columns import efficiency_class, nan_to_null
 from swarmlens.operators.panels import row_counts
+from swarmlens.plans.enriched_store import EnrichedStore
 from swarmlens.plans.storage import VersionedTable
 from swarmlens.schema import EVENT_COLUMNS, PROCESSED
 from swarmlens.sources import csv_files
@@ -112,24 +113,22 @@ def refresh_enriched(spark: SparkSession, base_events: DataFrame, files: DataFra
     """Merge landed files into the stored enriched table so it equals a full rebuild.
 
     The first call stores the enriched table of `base_events`. Each call then
-    adds the rows of landed files not merged before; a drone's processed count
-    is recomputed over old and new rows, so old rows carry the new count. The
-    table and the list of merged paths are committed together.
+    adds the rows of landed files not merged before as a new part; old rows are
+    not rewritten, yet read with their drone's new processed count (see
+    `EnrichedStore`). The new part, the counts and the merged paths are
+    committed together, so a rerun adds no file twice.
     """
-    table = VersionedTable(spark, posixpath.join(root, "enriched_refresh"))
-    if table.current_version() is None:
-        table.commit(
-            {"data": enrich(base_events), "merged_files": spark.createDataFrame([], "path string")}
-        )
-    stored = table.read("data")
-    merged = table.read("merged_files")
+    store = EnrichedStore(spark, posixpath.join(root, "enriched_refresh"))
+    if store.last_part() < 0:
+        store.append(base_events.select(*EVENT_COLUMNS), extra={"merged_files": spark.createDataFrame([], "path string")})
+    merged = store.read_state("merged_files")
     new_files, new_paths = _new_batch(files, merged)
-    if new_files.isEmpty():
-        return stored
-    batch = parse_landed(new_files).select(*EVENT_COLUMNS)
-    rows = stored.select(*EVENT_COLUMNS).unionByName(batch)
-    table.commit({"data": enrich(rows), "merged_files": merged.unionByName(new_paths)})
-    return table.read("data")
+    if not new_files.isEmpty():
+        store.append(
+            parse_landed(new_files).select(*EVENT_COLUMNS),
+            extra={"merged_files": merged.unionByName(new_paths)},
+        )
+    return store.read()
 
 
 def drone_partials(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -24,6 +24,7 @@ from swarmlens.operators.enrich import complete_rows, enrich
 from swarmlens.operators.panels import GRID_BINS, located
 from swarmlens.operators.zones import PAIR_COLUMNS, funnel_from_flags
 from swarmlens.plans.batch import drone_partials, summary_from_partials
+from swarmlens.plans.enriched_store import EnrichedStore
 from swarmlens.plans.storage import VersionedTable
 from swarmlens.schema import CLAIMED, DISCOVERED, EVENT_COLUMNS, PROCESSED
 from swarmlens.sources.landed import parse_landed, rejected_lines
@@ -229,24 +230,28 @@ def stream_drone_leaderboard(spark: SparkSession, files: DataFrame, out_root: st
 
 
 def stream_enriched_events(spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Enriched table kept equal to a full rebuild over all parsed rows after every batch.
+    """Enriched table over all parsed rows, equal to a full rebuild after every batch.
 
-    Each batch appends its rows and re-attaches processed counts, so rows stored
-    earlier carry their drone's latest count.
+    Each batch becomes one append-only part of row-local enriched rows, with the
+    batch id as part number, and its processed counts are added to the stored
+    per-drone counts in the same commit (see `EnrichedStore`): rows stored earlier
+    are never rewritten yet read with their drone's latest count. A replayed
+    batch rewrites its own part before committing, or is skipped once committed.
     """
-    state = _MergedTable(spark, posixpath.join(out_root, "enriched_events"))
+    store = EnrichedStore(spark, posixpath.join(out_root, "enriched_events"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= state.last_batch():
+        if batch_id <= store.last_part():
             return
-        rows = parse_landed(batch).select(*EVENT_COLUMNS)
-        old = state.table.read("data")
-        if old is not None:
-            rows = old.select(*EVENT_COLUMNS).unionByName(rows)
-        state.commit({"data": enrich(rows)}, batch_id)
+        store.append(parse_landed(batch).select(*EVENT_COLUMNS), part=batch_id)
 
     _run(files.writeStream.foreachBatch(write), checkpoint)
-    return state.table.read("data")
+    out = store.read()
+    if out is None:
+        return enrich(spark.createDataFrame([], "timestamp double, event_type string, drone_id int, zone_id bigint, "
+                                            "x double, y double, battery double, state string, mode int, "
+                                            "mission_time double"))
+    return out
 
 
 def stream_spatial_density(
