@@ -12,15 +12,14 @@ import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swarmlens.operators.drones import drone_report, event_report, leaderboard
-from swarmlens.operators.enrich import enrich, is_priority_work
-from swarmlens.functions.columns import efficiency_class, nan_to_null
+from swarmlens.operators.enrich import enrich
 from swarmlens.operators.panels import row_counts
 from swarmlens.plans.enriched_store import EnrichedStore
 from swarmlens.plans.storage import VersionedTable
-from swarmlens.schema import EVENT_COLUMNS, PROCESSED
+from swarmlens.plans.summary_store import DroneSummaryStore
+from swarmlens.schema import EVENT_COLUMNS
 from swarmlens.sources import csv_files
 from swarmlens.sources.landed import parse_landed
 
@@ -131,80 +130,33 @@ def refresh_enriched(spark: SparkSession, base_events: DataFrame, files: DataFra
     return store.read()
 
 
-def drone_partials(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Mergeable per-drone state: totals and the distinct high-priority work zones.
-
-    totals: drone_id, processed, work_rows, battery_sum, battery_n (sums merge by
-    adding); zones: distinct (drone_id, zone_id) of work rows (merge by union).
-    """
-    work = is_priority_work()
-    b = nan_to_null("battery")
-    totals = events.groupBy("drone_id").agg(
-        F.count_if(F.col("event_type") == PROCESSED).alias("processed"),
-        F.count_if(work).alias("work_rows"),
-        F.sum(F.when(work, b)).alias("battery_sum"),
-        F.count(F.when(work, b)).alias("battery_n"),
-    )
-    zones = events.where(work & F.col("zone_id").isNotNull()).select("drone_id", "zone_id").distinct()
-    return totals, zones
-
-
-def summary_from_partials(totals: DataFrame, zones: DataFrame) -> DataFrame:
-    """The drone summary from stored partial state."""
-    zone_counts = zones.groupBy("drone_id").agg(F.count("*").alias("_zones"))
-    joined = totals.join(zone_counts, totals["drone_id"].eqNullSafe(zone_counts["drone_id"]), "left").drop(
-        zone_counts["drone_id"]
-    )
-    return joined.where(F.col("work_rows") > 0).select(
-        "drone_id",
-        efficiency_class("processed").alias("drone_efficiency"),
-        F.col("processed").cast("long").alias("processed_zones"),
-        F.try_divide(F.col("battery_sum"), F.col("battery_n")).alias("avg_battery_during_mission"),
-        F.coalesce("_zones", F.lit(0)).cast("long").alias("unique_zones_handled"),
-    )
-
-
 def upsert_drone_summary(spark: SparkSession, base_events: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Upsert landed files into the stored per-drone summary so it equals a full recomputation.
 
-    The stored state is mergeable (sums and distinct work zones), so a batch
-    adds its partials without re-reading old events. Merged paths are recorded
-    in the same commit; files merged before are skipped.
+    The stored state is mergeable (per-drone sums and append-only distinct work
+    zones, see `DroneSummaryStore`), so a batch adds its partials without
+    re-reading or rewriting old events. Merged paths are recorded in the same
+    commit; files merged before are skipped.
     """
-    table = VersionedTable(spark, posixpath.join(root, "drone_summary_upsert"))
-    if table.current_version() is None:
-        totals, zones = drone_partials(base_events)
-        table.commit(
-            {"totals": totals, "zones": zones, "merged_files": spark.createDataFrame([], "path string")}
-        )
-    totals, zones, merged = table.read("totals"), table.read("zones"), table.read("merged_files")
+    store = DroneSummaryStore(spark, posixpath.join(root, "drone_summary_upsert"))
+    if store.last_part() < 0:
+        store.append(base_events.select(*EVENT_COLUMNS), extra={"merged_files": spark.createDataFrame([], "path string")})
+    merged = store.read_state("merged_files")
     new_files, new_paths = _new_batch(files, merged)
     if not new_files.isEmpty():
-        batch_totals, batch_zones = drone_partials(parse_landed(new_files).select(*EVENT_COLUMNS))
-        merged_totals = (
-            totals.unionByName(batch_totals)
-            .groupBy("drone_id")
-            .agg(*[F.sum(c).alias(c) for c in ("processed", "work_rows", "battery_sum", "battery_n")])
-        )
-        table.commit(
-            {
-                "totals": merged_totals,
-                "zones": zones.unionByName(batch_zones).distinct(),
-                "merged_files": merged.unionByName(new_paths),
-            }
+        store.append(
+            parse_landed(new_files).select(*EVENT_COLUMNS),
+            extra={"merged_files": merged.unionByName(new_paths)},
         )
-        totals, zones = table.read("totals"), table.read("zones")
-    return summary_from_partials(totals, zones)
+    return store.summary()
 
 
 __all__ = [
-    "drone_partials",
     "export_drone_report",
     "export_event_report",
     "refresh_enriched",
     "report_file",
     "run_fleet_batch",
     "store_enriched",
-    "summary_from_partials",
     "upsert_drone_summary",
 ]

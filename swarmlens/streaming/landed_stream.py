@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from swarmlens.operators.drones import leaderboard_order
+from swarmlens.operators.drones import leaderboard, leaderboard_order
 from swarmlens.operators.enrich import complete_rows, enrich
 from swarmlens.operators.panels import GRID_BINS, located
 from swarmlens.operators.zones import PAIR_COLUMNS, funnel_from_flags
-from swarmlens.plans.batch import drone_partials, summary_from_partials
+from swarmlens.plans.summary_store import DroneSummaryStore
 from swarmlens.plans.enriched_store import EnrichedStore
 from swarmlens.plans.storage import VersionedTable
-from swarmlens.schema import CLAIMED, DISCOVERED, EVENT_COLUMNS, PROCESSED
+from swarmlens.schema import CLAIMED, DISCOVERED, EVENT_COLUMNS, EVENT_SCHEMA, PROCESSED
 from swarmlens.sources.landed import parse_landed, rejected_lines
 from swarmlens.functions.columns import grid_bin
 
@@ -200,33 +200,24 @@ class _MergedTable:
 
 
 def stream_drone_leaderboard(spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Drone leaderboard over all parsed rows, kept from mergeable per-drone partial state.
+    """Drone leaderboard over all parsed rows, kept from mergeable per-drone state.
 
-    Per-drone sums are merged into a small stored table each batch; the distinct
-    work zones of a batch are appended to their own folder and de-duplicated
-    when the summary is read, so no batch rewrites earlier zones.
+    Each batch merges its per-drone sums and appends its distinct work zones
+    (see `DroneSummaryStore`), with the batch id as part number; a committed
+    batch is skipped on replay.
     """
-    state = _MergedTable(spark, posixpath.join(out_root, "drone_totals"))
+    store = DroneSummaryStore(spark, posixpath.join(out_root, "drone_summary"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= state.last_batch():
+        if batch_id <= store.last_part():
             return
-        totals, zones = drone_partials(parse_landed(batch).select(*EVENT_COLUMNS))
-        zones.write.mode("overwrite").parquet(_batch_folder(out_root, "work_zones", batch_id))
-        old = state.table.read("totals")
-        if old is not None:
-            totals = (
-                old.unionByName(totals)
-                .groupBy("drone_id")
-                .agg(*[F.sum(c).alias(c) for c in ("processed", "work_rows", "battery_sum", "battery_n")])
-            )
-        state.commit({"totals": totals}, batch_id)
+        store.append(parse_landed(batch).select(*EVENT_COLUMNS), part=batch_id)
 
     _run(files.writeStream.foreachBatch(write), checkpoint)
-    last = state.last_batch()
-    totals = state.table.read("totals")
-    zones = read_appended(spark, out_root, "work_zones", upto=last).select("drone_id", "zone_id").distinct()
-    return summary_from_partials(totals, zones).orderBy(*leaderboard_order()).limit(10)
+    summary = store.summary()
+    if summary is None:
+        return leaderboard(spark.createDataFrame([], EVENT_SCHEMA))
+    return summary.orderBy(*leaderboard_order()).limit(10)
 
 
 def stream_enriched_events(spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
@@ -248,9 +239,7 @@ def stream_enriched_events(spark: SparkSession, files: DataFrame, out_root: str,
     _run(files.writeStream.foreachBatch(write), checkpoint)
     out = store.read()
     if out is None:
-        return enrich(spark.createDataFrame([], "timestamp double, event_type string, drone_id int, zone_id bigint, "
-                                            "x double, y double, battery double, state string, mode int, "
-                                            "mission_time double"))
+        return enrich(spark.createDataFrame([], EVENT_SCHEMA))
     return out
 
 
