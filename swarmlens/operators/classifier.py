@@ -180,3 +180,22 @@ SELECT "column", value, n,
        (row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value ASC) - 1)::INT AS index
 FROM counts
 """
+
+FEATURE_VECTORS_SQL = f"""
+WITH idx AS ({CATEGORY_INDEX_SQL.strip()}),
+clean AS (
+  SELECT * FROM drone_events
+  WHERE timestamp IS NOT NULL AND NOT isnan(timestamp) AND event_type IS NOT NULL
+    AND drone_id IS NOT NULL AND zone_id IS NOT NULL
+    AND x IS NOT NULL AND NOT isnan(x) AND y IS NOT NULL AND NOT isnan(y)
+    AND battery IS NOT NULL AND NOT isnan(battery) AND state IS NOT NULL
+    AND mode IS NOT NULL AND mission_time IS NOT NULL AND NOT isnan(mission_time)
+)
+SELECT CAST(l."index" AS DOUBLE) AS label, CAST(c.drone_id AS DOUBLE) AS drone_id,
+       CAST(c.zone_id AS DOUBLE) AS zone_id, c.x, c.y, c.battery,
+       CAST(s."index" AS DOUBLE) AS state_index, CAST(m."index" AS DOUBLE) AS mode_index, c.mission_time
+FROM clean c
+JOIN idx l ON l."column" = 'event_type' AND l.value = c.event_type
+JOIN idx s ON s."column" = 'state' AND s.value = c.state
+JOIN idx m ON m."column" = 'mode' AND m.value = CAST(c.mode AS VARCHAR)
+"""

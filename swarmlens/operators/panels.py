@@ -24,7 +24,7 @@ from swarmlens.functions.columns import (
     percent_label,
     zone_priority,
 )
-from swarmlens.operators.drones import drone_battery_tiers
+from swarmlens.operators.drones import DRONE_REPORT_SQL, drone_battery_tiers
 from swarmlens.operators.enrich import enrich
 from swarmlens.operators.stats import box_stats, box_stats_sql
 from swarmlens.schema import DOUBLE_COLUMNS, EVENT_COLUMNS, EVENT_TYPES, STATES
@@ -330,3 +330,31 @@ def efficiency_distribution(report: DataFrame) -> DataFrame:
 def zones_vs_battery(report: DataFrame) -> DataFrame:
     """One scatter point per report row: mean work battery against processed events."""
     return report.select("drone_id", "avg_battery_during_mission", "processed_zones")
+
+
+REPORT_KPIS_SQL = f"""
+WITH report AS ({DRONE_REPORT_SQL})
+SELECT count(*) AS report_rows, count(DISTINCT drone_id) AS distinct_drones,
+       avg(processed_zones) AS avg_processed_zones,
+       CASE WHEN avg(processed_zones) > 0 THEN printf('%.1f', round_even(avg(processed_zones), 1))
+            ELSE 'N/A' END AS mean_label
+FROM report
+"""
+
+EFFICIENCY_DISTRIBUTION_SQL = f"""
+WITH report AS ({DRONE_REPORT_SQL})
+SELECT drone_efficiency, count(*) AS count FROM report
+GROUP BY drone_efficiency ORDER BY count DESC, drone_efficiency ASC
+"""
+
+ZONES_VS_BATTERY_SQL = f"""
+WITH report AS ({DRONE_REPORT_SQL})
+SELECT drone_id, avg_battery_during_mission, processed_zones FROM report
+"""
+
+REPORT_READBACK_SQL = f"""
+WITH report AS ({DRONE_REPORT_SQL})
+SELECT drone_id, drone_efficiency, processed_zones, CAST(avg_battery_during_mission AS DOUBLE)
+         AS avg_battery_during_mission, unique_zones_handled
+FROM report
+"""

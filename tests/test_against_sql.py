@@ -46,6 +46,11 @@ CASES = {
     "category_index": (jobs.category_index, classifier.CATEGORY_INDEX_SQL, False),
     "zone_claim_latency": (jobs.zone_claim_latency, zones.ZONE_CLAIM_LATENCY_SQL, False),
     "drone_reliability": (jobs.drone_reliability, drones.DRONE_RELIABILITY_SQL, False),
+    "report_kpis": (jobs.report_kpis, panels.REPORT_KPIS_SQL, False),
+    "efficiency_distribution": (jobs.efficiency_distribution, panels.EFFICIENCY_DISTRIBUTION_SQL, True),
+    "zones_vs_battery": (jobs.zones_vs_battery, panels.ZONES_VS_BATTERY_SQL, False),
+    "report_readback": (jobs.report_readback, panels.REPORT_READBACK_SQL, True),
+    "feature_vectors": (jobs.feature_vectors, classifier.FEATURE_VECTORS_SQL, False),
 }
 
 
