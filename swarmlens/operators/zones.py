@@ -169,6 +169,21 @@ def double_claimed_zones(events: DataFrame) -> DataFrame:
     return per_zone.where(F.col("claim_drones") >= 2)
 
 
+def zone_claim_latency(events: DataFrame) -> DataFrame:
+    """Per zone with a discovery and a claim: seconds from first discovery to first claim.
+
+    Latencies can be negative when a claim arrives stamped before its discovery.
+    """
+    life = zone_lifecycle(events)
+    return life.where(F.col("discovered_at").isNotNull() & F.col("first_claimed_at").isNotNull()).select(
+        "zone_id",
+        "discovered_at",
+        "first_claimed_at",
+        (F.col("first_claimed_at") - F.col("discovered_at")).alias("claim_latency_sec"),
+        "claim_drones",
+    )
+
+
 _CLEAN = """
 SELECT * FROM drone_events
 WHERE timestamp IS NOT NULL AND NOT isnan(timestamp) AND event_type IS NOT NULL
@@ -261,21 +276,6 @@ GROUP BY zone_id HAVING count(DISTINCT drone_id) >= 2
 """
 
 
-def zone_claim_latency(events: DataFrame) -> DataFrame:
-    """Per zone with a discovery and a claim: seconds from first discovery to first claim.
-
-    Latencies can be negative when a claim arrives stamped before its discovery.
-    """
-    life = zone_lifecycle(events)
-    return life.where(F.col("discovered_at").isNotNull() & F.col("first_claimed_at").isNotNull()).select(
-        "zone_id",
-        "discovered_at",
-        "first_claimed_at",
-        (F.col("first_claimed_at") - F.col("discovered_at")).alias("claim_latency_sec"),
-        "claim_drones",
-    )
-
-
 ZONE_CLAIM_LATENCY_SQL = f"""
 WITH life AS ({ZONE_LIFECYCLE_SQL})
 SELECT zone_id, discovered_at, first_claimed_at, first_claimed_at - discovered_at AS claim_latency_sec,
