@@ -307,3 +307,11 @@ def zone_claim_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drone_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return drones.drone_reliability(_events(spark, data_dir))
+
+
+def zone_claim_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_claim_latency_stats(_events(spark, data_dir))
+
+
+def drone_battery_drain_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.drone_battery_drain_rate(_events(spark, data_dir))

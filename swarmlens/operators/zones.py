@@ -184,6 +184,29 @@ def zone_claim_latency(events: DataFrame) -> DataFrame:
     )
 
 
+def zone_claim_latency_stats(events: DataFrame) -> DataFrame:
+    """One row: number of zones with a claim latency and its exact mean, min, quartiles, max."""
+    return quantile_summary(zone_claim_latency(events), "claim_latency_sec", count_name="zones").select(
+        "zones", "mean", "min", "q1", "median", "q3", "max"
+    )
+
+
+def drone_battery_drain_rate(events: DataFrame) -> DataFrame:
+    """Per claiming drone: pairs, total seconds and battery used, and battery used per second.
+
+    Over the claim-to-completion pairs; the rate is total drain over total time.
+    """
+    pairs = claim_completion_pairs(events)
+    per_drone = pairs.groupBy("drone_id").agg(
+        F.count("*").alias("pairs"),
+        F.sum("processing_duration_sec").alias("busy_seconds"),
+        F.sum(F.col("claim_battery") - F.col("processed_battery")).alias("battery_used"),
+    )
+    return per_drone.withColumn(
+        "drain_per_second", F.try_divide(F.col("battery_used"), F.col("busy_seconds"))
+    )
+
+
 _CLEAN = """
 SELECT * FROM drone_events
 WHERE timestamp IS NOT NULL AND NOT isnan(timestamp) AND event_type IS NOT NULL
@@ -282,3 +305,19 @@ SELECT zone_id, discovered_at, first_claimed_at, first_claimed_at - discovered_a
        claim_drones
 FROM life WHERE discovered_at IS NOT NULL AND first_claimed_at IS NOT NULL
 """
+
+ZONE_CLAIM_LATENCY_STATS_SQL = f"""
+WITH lat AS ({ZONE_CLAIM_LATENCY_SQL})
+SELECT count(claim_latency_sec) AS zones, avg(claim_latency_sec) AS mean, min(claim_latency_sec) AS min,
+       quantile_cont(claim_latency_sec, 0.25) AS q1, quantile_cont(claim_latency_sec, 0.5) AS median,
+       quantile_cont(claim_latency_sec, 0.75) AS q3, max(claim_latency_sec) AS max
+FROM lat
+"""
+
+DRONE_BATTERY_DRAIN_RATE_SQL = (
+    _PAIRS
+    + """SELECT drone_id, count(*) AS pairs, sum(processing_duration_sec) AS busy_seconds,
+       sum(claim_battery - processed_battery) AS battery_used,
+       sum(claim_battery - processed_battery) / sum(processing_duration_sec) AS drain_per_second
+FROM pairs GROUP BY drone_id"""
+)

@@ -51,6 +51,8 @@ CASES = {
     "zones_vs_battery": (jobs.zones_vs_battery, panels.ZONES_VS_BATTERY_SQL, False),
     "report_readback": (jobs.report_readback, panels.REPORT_READBACK_SQL, True),
     "feature_vectors": (jobs.feature_vectors, classifier.FEATURE_VECTORS_SQL, False),
+    "zone_claim_latency_stats": (jobs.zone_claim_latency_stats, zones.ZONE_CLAIM_LATENCY_STATS_SQL, False),
+    "drone_battery_drain_rate": (jobs.drone_battery_drain_rate, zones.DRONE_BATTERY_DRAIN_RATE_SQL, False),
 }
 
 
