@@ -1,0 +1 @@
+"""Column expressions: event rules, labels, time conversion, grid bins and polygon tests."""

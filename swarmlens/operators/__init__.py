@@ -1,0 +1 @@
+"""DataFrame operators: enrichment, drones, zones, panels, statistics, geofences, sketches, samples, classifier."""

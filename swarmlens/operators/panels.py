@@ -32,6 +32,11 @@ from swarmlens.schema import DOUBLE_COLUMNS, EVENT_COLUMNS, EVENT_TYPES, STATES
 GRID_BINS = 60
 
 
+def has_columns(df: DataFrame, columns) -> bool:
+    """Whether `df` has every one of `columns`; panels over frames without them are skipped."""
+    return set(columns) <= set(df.columns)
+
+
 def event_kpis(events: DataFrame) -> DataFrame:
     """One row: total events, distinct non-NULL drone ids, and the total with thousands commas."""
     kpis = events.agg(
