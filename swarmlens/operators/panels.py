@@ -47,9 +47,11 @@ def event_kpis(events: DataFrame) -> DataFrame:
 
 def event_type_distribution(events: DataFrame) -> DataFrame:
     """Count and share of each exact event_type text, most frequent first."""
-    typed = events.where(F.col("event_type").isNotNull())
-    total = typed.select(F.count("*")).scalar()
-    counts = typed.groupBy("event_type").agg(F.count("*").alias("count"))
+    counts = events.where(F.col("event_type").isNotNull()).groupBy("event_type").agg(
+        F.count("*").alias("count")
+    )
+    # The total is summed over the per-type counts, so the events are scanned once.
+    total = counts.select(F.sum("count")).scalar()
     share = F.col("count") / total
     return counts.select(
         "event_type", "count", share.alias("share"), percent_label(share * 100).alias("pct_label")

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swarmlens.plans.storage import checkpointed
+
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q1", "median", "q3")
 
@@ -128,7 +130,8 @@ def box_stats(
     """
     keys = [by] if isinstance(by, str) else list(by)
     v = F.col(value)
-    counts = value_counts(values, keys, value)
+    # Every statistic below reads these distinct values, so they are computed once.
+    counts = checkpointed(value_counts(values, keys, value))
     basic = counts.groupBy(*keys).agg(
         F.sum("_c").alias("n"), F.min(v).alias("min"), F.max(v).alias("max")
     )
@@ -173,10 +176,16 @@ def quantile_summary(
     All but the count are NULL when there are no values.
     """
     v = F.col(value)
-    basic = values.agg(
-        F.count(v).alias(count_name), F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
+    # Every statistic below reads these distinct values, so they are computed once.
+    counts = checkpointed(value_counts(values, [], value))
+    n = F.coalesce(F.sum("_c"), F.lit(0)).cast("long")
+    basic = counts.agg(
+        n.alias(count_name),
+        F.try_divide(F.sum(v * F.col("_c")), F.sum("_c")).alias("mean"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
     )
-    quart = exact_quantiles(value_counts(values, [], value), [], value, QUARTILES, QUARTILE_NAMES, max_distinct)
+    quart = exact_quantiles(counts, [], value, QUARTILES, QUARTILE_NAMES, max_distinct)
     # The quartiles are a one-row table; each is read as a scalar subquery.
     return basic.select(
         count_name,

@@ -150,3 +150,15 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", posixpath.basename(full.rstrip("/"))) or "data"
     digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:10]
     return posixpath.join(storage_root(spark), "swarmlens", f"{name}-{digest}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and saved to the session's checkpoint folder, lineage cut.
+
+    For small intermediate tables that several later steps read: they are not
+    recomputed from their sources for each step, and survive executor loss.
+    Without a checkpoint folder the DataFrame is returned as it is.
+    """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)

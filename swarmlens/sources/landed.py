@@ -101,14 +101,17 @@ def _parse(text: Column, dtype: T.DataType) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(dtype))
 
 
-def parsed_fields(files: DataFrame) -> DataFrame:
+def parsed_fields(files: DataFrame, include_header: bool = False) -> DataFrame:
     """Data lines (after each file's header) with their typed fields and validity flags.
 
     Gives path, line_no, line, the ten event columns, `n_fields`, and
     `bad_columns`: names of present numeric fields among the first ten that are
-    not valid numbers of their type.
+    not valid numbers of their type. With `include_header` the header lines are
+    kept too (their fields parsed like any other line).
     """
-    data = _lines(files, with_fields=True).where(F.col("line_no") > 1)
+    data = _lines(files, with_fields=True)
+    if not include_header:
+        data = data.where(F.col("line_no") > 1)
     fields = F.col("_f")
     typed, bad = [], []
     for i, field in enumerate(EVENT_SCHEMA):
@@ -160,14 +163,14 @@ def file_checks(files: DataFrame) -> DataFrame:
         "path", "modification_time", "length", F.sha2("content", 256).alias("_digest")
     )
     first = _resent_of(meta)
-    lines = file_lines(files)
-    header = lines.where(F.col("line_no") == 1).select(
-        "path", (F.col("line") == EVENT_HEADER).alias("_header_ok")
+    # Header check and line counts from one decoding pass over each file.
+    is_data = F.col("line_no") > 1
+    per_file = parsed_fields(files, include_header=True).groupBy("path").agg(
+        F.bool_or((F.col("line_no") == 1) & (F.col("line") == EVENT_HEADER)).alias("_header_ok"),
+        F.count_if(is_data).alias("_data_lines"),
+        F.count_if(is_data & is_rejected()).alias("_rejected"),
     )
-    data = parsed_fields(files).groupBy("path").agg(
-        F.count("*").alias("_data_lines"), F.count_if(is_rejected()).alias("_rejected")
-    )
-    out = first.join(header, "path", "left").join(data, "path", "left")
+    out = first.join(per_file, "path", "left")
     return out.select(
         "path",
         "length",
