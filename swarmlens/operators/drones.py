@@ -59,17 +59,26 @@ def drone_summary(events: DataFrame, near: float = 200.0) -> DataFrame:
 
 def leaderboard(events: DataFrame, k: int = 10, near: float = 200.0) -> DataFrame:
     """Top `k` drones of the summary, in leaderboard order."""
-    return drone_summary(events, near=near).orderBy(*leaderboard_order()).limit(k)
+    return top_of_summary(drone_summary(events, near=near), k)
 
 
-def drone_report(events: DataFrame, limit: int = 1000, near: float = 200.0) -> DataFrame:
-    """Drone-grain report: the summary in leaderboard order, battery as DECIMAL(5,2)."""
-    top = drone_summary(events, near=near).orderBy(*leaderboard_order()).limit(limit)
-    return top.withColumn(
+def top_of_summary(summary: DataFrame, k: int = 10) -> DataFrame:
+    """The first `k` rows of a drone summary in leaderboard order."""
+    return summary.orderBy(*leaderboard_order()).limit(k)
+
+
+def report_of_summary(summary: DataFrame, limit: int = 1000) -> DataFrame:
+    """Drone-grain report rows from a drone summary: leaderboard order, battery as DECIMAL(5,2)."""
+    return top_of_summary(summary, limit).withColumn(
         "avg_battery_during_mission", report_decimal("avg_battery_during_mission")
     ).select(*REPORT_COLUMNS)
 
 
+def drone_report(events: DataFrame, limit: int = 1000, near: float = 200.0) -> DataFrame:
+    """Drone-grain report: the summary in leaderboard order, battery as DECIMAL(5,2)."""
+    return report_of_summary(drone_summary(events, near=near), limit)
+
+
 def event_report(events: DataFrame, limit: int = 1000, near: float = 200.0) -> DataFrame:
     """Event-grain report: one row per high-priority work row under the report names.
 

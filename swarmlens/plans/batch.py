@@ -13,11 +13,17 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swarmlens.operators.drones import drone_report, event_report, leaderboard
+from swarmlens.operators.drones import (
+    drone_report,
+    drone_summary,
+    event_report,
+    report_of_summary,
+    top_of_summary,
+)
 from swarmlens.operators.enrich import enrich
 from swarmlens.operators.panels import row_counts
 from swarmlens.plans.enriched_store import EnrichedStore
-from swarmlens.plans.storage import VersionedTable
+from swarmlens.plans.storage import VersionedTable, checkpointed
 from swarmlens.plans.summary_store import DroneSummaryStore
 from swarmlens.schema import EVENT_COLUMNS
 from swarmlens.sources import csv_files
@@ -88,10 +94,12 @@ def run_fleet_batch(
 
     for row in row_counts(events, enriched).collect():
         log.info("%s %d", row["label"], row["n_rows"])
-    top = leaderboard(events).collect()
+    # One row per drone, computed once for both the leaderboard and the report.
+    summary = checkpointed(drone_summary(events))
+    top = top_of_summary(summary).collect()
     log.info("top drones: %s", [tuple(r) for r in top])
 
-    report_path = csv_files.write_report(drone_report(events), posixpath.join(base, "drone_report"))
+    report_path = csv_files.write_report(report_of_summary(summary), posixpath.join(base, "drone_report"))
     run.mark_committed(version)
     return csv_files.read_report(spark, report_path)
 
