@@ -35,3 +35,10 @@ def test_accuracy_and_predictions(spark, sf001):
     agree = preds.agg(F.avg((F.col("event_type") == F.col("predicted_event_type")).cast("double"))).first()[0]
     assert agree >= 0.98
     model.unpersist()
+
+
+def test_index_ranked_across_partitions_equals_one_task(spark, sf001):
+    clean = complete_rows(tables.events(spark, sf001))
+    one = sorted(map(tuple, classifier.category_index(clean).collect()))
+    many = sorted(map(tuple, classifier.category_index(clean, max_values=0).collect()))
+    assert one == many
