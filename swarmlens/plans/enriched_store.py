@@ -4,8 +4,10 @@ Of the enriched columns only `processed_zones` depends on other rows, and only
 through a per-drone count. The table is therefore stored as append-only parts
 of row-local enriched rows plus one small per-drone count table. A merge writes
 the new rows as a new part, adds their counts to the count table, and commits
-a version naming the last part it covers together with the new counts (and any
-bookkeeping such as merged file paths). Reading joins the committed parts with
+a version naming every part folder it covers together with the new counts (and
+any bookkeeping such as merged file paths). Each attempt writes a fresh folder,
+so an interrupted merge leaves a folder no commit names, and nothing is
+overwritten. Reading joins the committed parts with
 the counts, so every old row carries its drone's current count, exactly as a
 full rebuild would, while each merge writes only its own rows.
 """
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swarmlens.operators.enrich import attach_processed, processed_counts, row_local_enrichment
-from swarmlens.plans.storage import VersionedTable
+from swarmlens.plans.storage import VersionedTable, fresh_part_folder, read_parts, with_part
+from swarmlens.schema import EVENT_SCHEMA
 
 
 class EnrichedStore:
@@ -27,9 +30,6 @@ class EnrichedStore:
         self.root = root.rstrip("/")
         self.state = VersionedTable(spark, posixpath.join(self.root, "state"))
 
-    def _part_folder(self, part: int) -> str:
-        return posixpath.join(self.root, "rows", f"part={part:09d}")
-
     def last_part(self) -> int:
         meta = self.state.read("meta")
         return -1 if meta is None else int(meta.first()["last_part"])
@@ -40,11 +40,13 @@ class EnrichedStore:
     def append(self, events: DataFrame, part: int | None = None, extra: dict[str, DataFrame] | None = None) -> int:
         """Add the ten-column rows `events` as part `part` (default: the next) and commit.
 
-        Rewriting the same part number replaces an earlier uncommitted attempt.
+        Each attempt writes a fresh folder; only folders named in a commit are read,
+        so an interrupted attempt is ignored and never overwritten.
         """
         last = self.last_part()
         part = last + 1 if part is None else part
-        row_local_enrichment(events).write.mode("overwrite").parquet(self._part_folder(part))
+        folder = fresh_part_folder(self.root, "rows", part)
+        row_local_enrichment(events).write.mode("errorifexists").parquet(folder)
         counts = processed_counts(events)
         old = self.state.read("counts")
         if old is not None:
@@ -52,19 +54,14 @@ class EnrichedStore:
                 F.sum("processed_zones").cast("long").alias("processed_zones")
             )
         meta = self.spark.range(1).select(F.lit(part).cast("long").alias("last_part"))
-        self.state.commit({"counts": counts, "meta": meta, **(extra or {})})
+        parts = with_part(self.state.read("parts"), self.spark, folder)
+        self.state.commit({"counts": counts, "meta": meta, "parts": parts, **(extra or {})})
         return part
 
     def read(self) -> DataFrame | None:
         """The enriched table as of the last commit."""
-        last = self.last_part()
-        if last < 0:
+        if self.last_part() < 0:
             return None
-        base = posixpath.join(self.root, "rows")
-        rows = (
-            self.spark.read.option("basePath", base)
-            .parquet(posixpath.join(base, "part=*"))
-            .where(F.col("part") <= last)
-            .drop("part")
-        )
+        schema = row_local_enrichment(self.spark.createDataFrame([], EVENT_SCHEMA)).schema
+        rows = read_parts(self.spark, self.state.read("parts"), schema)
         return attach_processed(rows, self.state.read("counts"))

@@ -18,6 +18,7 @@ import json
 import os
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -60,9 +61,9 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, replacing any previous one."""
+    """Create a small new text file; an existing file at `path` is an error, never replaced."""
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    out = fs.create(hpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -162,3 +163,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         return df
     return df.checkpoint(eager=True)
+
+
+def fresh_part_folder(root: str, name: str, part: int) -> str:
+    """A folder for part `part` that no earlier attempt used, so nothing is ever overwritten."""
+    return posixpath.join(root, name, f"part-{part:09d}-{uuid.uuid4().hex[:12]}")
+
+
+def with_part(parts: DataFrame | None, spark: SparkSession, folder: str) -> DataFrame:
+    """The committed part-folder list plus `folder`."""
+    new = spark.createDataFrame([(folder,)], "path string")
+    return new if parts is None else parts.unionByName(new)
+
+
+def read_parts(spark: SparkSession, parts: DataFrame | None, schema: T.StructType) -> DataFrame:
+    """Rows of every committed part folder (none when the list is empty)."""
+    paths = [] if parts is None else [r["path"] for r in parts.collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -3,8 +3,9 @@
 The summary is rebuilt from mergeable state: per-drone sums (processed
 events, work rows, battery sum and count), a table with one row per drone
 that a merge re-adds, and the distinct (drone, work zone) pairs, which are
-append-only parts de-duplicated when read. A merge writes its zone part,
-the merged sums and a note of the last part it covers in one commit.
+append-only parts de-duplicated when read. A merge writes its zone part to
+a fresh folder, then commits the merged sums, the list of part folders and
+the last part number together.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from swarmlens.functions.columns import efficiency_class, nan_to_null
 from swarmlens.operators.enrich import is_priority_work
-from swarmlens.plans.storage import VersionedTable
+from swarmlens.plans.storage import VersionedTable, fresh_part_folder, read_parts, with_part
 from swarmlens.schema import PROCESSED
 
 SUM_COLUMNS = ("processed", "work_rows", "battery_sum", "battery_n")
+ZONE_SCHEMA = T.StructType([T.StructField("drone_id", T.IntegerType()), T.StructField("zone_id", T.LongType())])
 
 
 def drone_partials(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,9 +64,6 @@ class DroneSummaryStore:
         self.root = root.rstrip("/")
         self.state = VersionedTable(spark, posixpath.join(self.root, "state"))
 
-    def _part_folder(self, part: int) -> str:
-        return posixpath.join(self.root, "work_zones", f"part={part:09d}")
-
     def last_part(self) -> int:
         meta = self.state.read("meta")
         return -1 if meta is None else int(meta.first()["last_part"])
@@ -76,23 +76,20 @@ class DroneSummaryStore:
         last = self.last_part()
         part = last + 1 if part is None else part
         totals, zones = drone_partials(events)
-        zones.write.mode("overwrite").parquet(self._part_folder(part))
+        # A fresh folder per attempt; only folders named in a commit are read.
+        folder = fresh_part_folder(self.root, "work_zones", part)
+        zones.write.mode("errorifexists").parquet(folder)
         old = self.state.read("totals")
         if old is not None:
             totals = old.unionByName(totals).groupBy("drone_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
         meta = self.spark.range(1).select(F.lit(part).cast("long").alias("last_part"))
-        self.state.commit({"totals": totals, "meta": meta, **(extra or {})})
+        parts = with_part(self.state.read("parts"), self.spark, folder)
+        self.state.commit({"totals": totals, "meta": meta, "parts": parts, **(extra or {})})
         return part
 
     def zones(self) -> DataFrame:
-        base = posixpath.join(self.root, "work_zones")
-        return (
-            self.spark.read.option("basePath", base)
-            .parquet(posixpath.join(base, "part=*"))
-            .where(F.col("part") <= self.last_part())
-            .select("drone_id", "zone_id")
-            .distinct()
-        )
+        rows = read_parts(self.spark, self.state.read("parts"), ZONE_SCHEMA)
+        return rows.select("drone_id", "zone_id").distinct()
 
     def summary(self) -> DataFrame | None:
         """The drone summary as of the last commit."""

@@ -5,10 +5,11 @@ taken oldest first by modification time, each path once, and progress is
 recorded in the query's checkpoint, so a restarted job resumes after the last
 committed batch with no file lost or counted twice.
 
-Sinks are exactly-once: appends go to one folder per batch id (a replayed
-batch overwrites its own folder), stateful aggregations keep their state in
-the checkpoint, and tables merged per batch are committed as versions that
-record the last batch id merged, so a replayed batch is skipped.
+Sinks are exactly-once: appends go through Spark's file sink, stateful
+aggregations keep their state in the checkpoint, and tables merged per batch
+are committed as versions that record the last batch id merged (a replayed
+batch is skipped) and name the part folders they include (each attempt writes
+a fresh folder, so nothing is overwritten or deleted).
 """
 
 from __future__ import annotations
@@ -25,11 +26,13 @@ from swarmlens.operators.panels import GRID_BINS, located
 from swarmlens.operators.zones import PAIR_COLUMNS, funnel_from_flags
 from swarmlens.plans.summary_store import DroneSummaryStore
 from swarmlens.plans.enriched_store import EnrichedStore
-from swarmlens.plans.storage import VersionedTable
+from swarmlens.plans.storage import VersionedTable, fresh_part_folder, read_parts, with_part
 from swarmlens.schema import CLAIMED, DISCOVERED, EVENT_COLUMNS, EVENT_SCHEMA, PROCESSED
 from swarmlens.sources.landed import parse_landed, rejected_lines
 from swarmlens.functions.columns import grid_bin
 
+POINT_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
+
 BINARY_FILE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -74,36 +77,38 @@ def _run(writer, checkpoint: str) -> None:
         query.stop()
 
 
-def _batch_folder(root: str, name: str, batch_id: int) -> str:
-    return posixpath.join(root, name, f"batch={batch_id:09d}")
-
-
 # --- ingest ---------------------------------------------------------------------------------
 
 
 def stream_event_ingest(spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Append parsed rows of each new file to the event table and malformed lines to quarantine.
 
-    Returns the event table (path, line_no and the ten event columns).
+    Two queries over the same file stream, each writing through Spark's parquet
+    file sink: the sink's log makes every batch appear exactly once, and files of
+    a failed attempt are ignored rather than deleted. Returns the event table
+    (path, line_no and the ten event columns).
     """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        parse_landed(batch).write.mode("overwrite").parquet(_batch_folder(out_root, "events", batch_id))
-        rejected_lines(batch).write.mode("overwrite").parquet(_batch_folder(out_root, "rejects", batch_id))
-        batch.unpersist()
-
-    _run(files.writeStream.foreachBatch(write), checkpoint)
-    return read_appended(spark, out_root, "events")
-
-
-def read_appended(spark: SparkSession, out_root: str, name: str, upto: int | None = None) -> DataFrame:
-    """Rows of all batch folders of an appended table (only batches <= `upto` if given)."""
-    base = posixpath.join(out_root, name)
-    df = spark.read.option("basePath", base).parquet(posixpath.join(base, "batch=*"))
-    if upto is not None:
-        df = df.where(F.col("batch") <= upto)
-    return df.drop("batch")
+    events_path = posixpath.join(out_root, "events")
+    rejects_path = posixpath.join(out_root, "rejects")
+    queries = [
+        parse_landed(files)
+        .writeStream.format("parquet")
+        .option("path", events_path)
+        .option("checkpointLocation", posixpath.join(checkpoint, "events"))
+        .start(),
+        rejected_lines(files)
+        .writeStream.format("parquet")
+        .option("path", rejects_path)
+        .option("checkpointLocation", posixpath.join(checkpoint, "rejects"))
+        .start(),
+    ]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    return spark.read.parquet(events_path)
 
 
 # --- running aggregates ---------------------------------------------------------------------------
@@ -248,10 +253,10 @@ def stream_spatial_density(
 ) -> DataFrame:
     """Density grid over all located parsed rows.
 
-    Located positions of each batch are appended to their own folder. While a
-    batch stays inside the current extent its cell counts are added to the
-    stored grid; when it widens the extent, the grid is recounted from all
-    appended positions.
+    Located positions of each batch are appended to a folder of their own,
+    named in the batch's commit. While a batch stays inside the current extent
+    its cell counts are added to the stored grid; when it widens the extent, the
+    grid is recounted from all committed positions.
     """
     state = _MergedTable(spark, posixpath.join(out_root, "density_grid"))
 
@@ -264,14 +269,17 @@ def stream_spatial_density(
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= state.last_batch():
             return
-        folder = _batch_folder(out_root, "positions", batch_id)
-        located(parse_landed(batch)).select("x", "y").write.mode("overwrite").parquet(folder)
-        points = spark.read.parquet(folder)
+        # A fresh folder per attempt; only folders named in a commit are read.
+        folder = fresh_part_folder(out_root, "positions", batch_id)
+        located(parse_landed(batch)).select("x", "y").write.mode("errorifexists").parquet(folder)
+        positions = with_part(state.table.read("positions"), spark, folder)
+        points = spark.read.schema(POINT_SCHEMA).parquet(folder)
         bext = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
         old_ext = state.table.read("extent")
         old = None if old_ext is None else old_ext.first()
         if bext[0] is None:
             if old is None:
+                state.commit({"positions": positions}, batch_id)
                 return
             ext, cells = tuple(old), state.table.read("grid")
         elif old is None:
@@ -287,9 +295,9 @@ def stream_spatial_density(
                     .agg(F.sum("count").alias("count"))
                 )
             else:
-                cells = grid(read_appended(spark, out_root, "positions", upto=batch_id), ext)
+                cells = grid(read_parts(spark, positions, POINT_SCHEMA), ext)
         extent = spark.createDataFrame([ext], "x_lo double, x_hi double, y_lo double, y_hi double")
-        state.commit({"extent": extent, "grid": cells}, batch_id)
+        state.commit({"extent": extent, "grid": cells, "positions": positions}, batch_id)
 
     _run(files.writeStream.foreachBatch(write), checkpoint)
     out = state.table.read("grid")
