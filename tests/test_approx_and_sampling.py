@@ -109,3 +109,23 @@ def test_sampled_density_laws(spark, sf001):
     assert all(c <= full[k] for k, c in sampled.items())
     if m <= 30_000:
         assert sampled == full
+
+
+def test_approx_box_by_tier_rank_bound(spark, sf001):
+    rows = _con(sf001).execute(
+        "SELECT avg(battery) FROM drone_events WHERE drone_id IS NOT NULL AND battery IS NOT NULL "
+        "AND NOT isnan(battery) GROUP BY drone_id"
+    ).fetchall()
+    tiers = {}
+    for (mean,) in rows:
+        tier = "High" if mean >= 80 else "Medium" if mean >= 50 else "Low"
+        tiers.setdefault(tier, []).append(mean)
+    got = {r.battery_tier: r for r in jobs.approx_battery_box_by_tier(spark, sf001).collect()}
+    assert set(got) == set(tiers)
+    for tier, values in tiers.items():
+        r = got[tier]
+        assert (r.n, r.min, r.max) == (len(values), min(values), max(values))
+        for p, est in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            assert any(abs(est - v) < 1e-9 for v in values)
+            close = [v for v in values if abs(est - v) < 1e-9][0]
+            assert _rank_ok(close, values, p, 0.01 * len(values))
