@@ -160,8 +160,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     recomputed from their sources for each step, and survive executor loss.
     Without a checkpoint folder the DataFrame is returned as it is.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return df
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        # The session may name the folder without the context having taken it up.
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
 
 
