@@ -76,3 +76,19 @@ def test_grid_counts_sum_to_located_rows_and_ignore_layout(spark, rows):
     assert sum(r["count"] for r in got) == located
     assert all(0 <= r.x_bin <= 59 and 0 <= r.y_bin <= 59 for r in got)
     assert rows_of(got) == rows_of(many.collect())
+
+
+@SETTINGS
+@given(tables_)
+def test_leaderboard_is_the_head_of_the_ordered_summary(spark, rows):
+    events = _df(spark, rows)
+    head = drones.drone_summary(events).orderBy(*drones.leaderboard_order()).limit(10)
+    assert rows_of(drones.leaderboard(events).collect(), ordered=True) == rows_of(head.collect(), ordered=True)
+
+
+@SETTINGS
+@given(tables_)
+def test_summaries_ignore_partitioning(spark, rows):
+    one, many = _df(spark, rows, 1), _df(spark, rows, 7)
+    assert rows_of(drones.drone_summary(one).collect()) == rows_of(drones.drone_summary(many).collect())
+    assert rows_of(enrich.processed_counts(one).collect()) == rows_of(enrich.processed_counts(many).collect())
