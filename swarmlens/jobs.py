@@ -315,3 +315,7 @@ def zone_claim_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drone_battery_drain_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.drone_battery_drain_rate(_events(spark, data_dir))
+
+
+def zone_rework(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zones.zone_rework(_events(spark, data_dir))

@@ -207,6 +207,23 @@ def drone_battery_drain_rate(events: DataFrame) -> DataFrame:
     )
 
 
+def zone_rework(events: DataFrame) -> DataFrame:
+    """Zones (zone_id >= 0) with more than one processing row.
+
+    completions counts processing rows, repeats included; processing_drones the
+    distinct non-NULL drones among them; rework_span_sec the time from the first
+    to the last completion (NULL and NaN times skipped).
+    """
+    ts = nan_to_null("timestamp")
+    done = _zone_rows(events).where(F.col("event_type") == PROCESSED)
+    per_zone = done.groupBy("zone_id").agg(
+        F.count("*").alias("completions"),
+        F.count_distinct("drone_id").alias("processing_drones"),
+        (F.max(ts) - F.min(ts)).alias("rework_span_sec"),
+    )
+    return per_zone.where(F.col("completions") > 1)
+
+
 _CLEAN = """
 SELECT * FROM drone_events
 WHERE timestamp IS NOT NULL AND NOT isnan(timestamp) AND event_type IS NOT NULL
@@ -321,3 +338,11 @@ DRONE_BATTERY_DRAIN_RATE_SQL = (
        sum(claim_battery - processed_battery) / sum(processing_duration_sec) AS drain_per_second
 FROM pairs GROUP BY drone_id"""
 )
+
+ZONE_REWORK_SQL = """
+SELECT zone_id, count(*) AS completions, count(DISTINCT drone_id) AS processing_drones,
+       max(CASE WHEN isnan(timestamp) THEN NULL ELSE timestamp END)
+         - min(CASE WHEN isnan(timestamp) THEN NULL ELSE timestamp END) AS rework_span_sec
+FROM drone_events WHERE event_type = 'zone_processed' AND zone_id >= 0
+GROUP BY zone_id HAVING count(*) > 1
+"""

@@ -53,6 +53,7 @@ CASES = {
     "feature_vectors": (jobs.feature_vectors, classifier.FEATURE_VECTORS_SQL, False),
     "zone_claim_latency_stats": (jobs.zone_claim_latency_stats, zones.ZONE_CLAIM_LATENCY_STATS_SQL, False),
     "drone_battery_drain_rate": (jobs.drone_battery_drain_rate, zones.DRONE_BATTERY_DRAIN_RATE_SQL, False),
+    "zone_rework": (jobs.zone_rework, zones.ZONE_REWORK_SQL, False),
 }
 
 
