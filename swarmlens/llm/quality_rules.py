@@ -77,7 +77,8 @@ def likeness_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     buckets have weights near 0 (see PRIOR); without trusted documents all are 0.
     """
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-    marked = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
+    # Each text moves once at any size of the trusted table; without the hint, a small one is copied to all.
+    marked = docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted_id"), "left")
     found = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode(let(words(F.col("text")), buckets)).alias("bucket"))
     counts = found.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("t"))
     # Sums and arrays of at most BUCKETS rows.
