@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.llm import packing, simhash
+from swarmlens.llm import line_dedup, packing, simhash
 from swarmlens.llm import quality_rules as rules
 from swarmlens.llm import source_mix as mix
 from swarmlens.sources.tables import table_path
@@ -51,3 +51,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest doc_id that near copies link it to."""
     found = simhash.near_duplicates(documents(spark, data_dir).select("doc_id", "text"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier line repeats."""
+    found = line_dedup.without_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
+    return found.select("doc.doc_id", "doc.text", "n_lines", "n_removed")
