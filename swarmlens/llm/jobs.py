@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.llm import line_dedup, packing, simhash
+from swarmlens.llm import line_dedup, packing, quality_classifier, simhash, token_store
 from swarmlens.llm import quality_rules as rules
 from swarmlens.llm import source_mix as mix
 from swarmlens.sources.tables import table_path
@@ -57,3 +57,20 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's text without the lines that an earlier line repeats."""
     found = line_dedup.without_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
     return found.select("doc.doc_id", "doc.text", "n_lines", "n_removed")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to a new token folder, and read back where each one lies."""
+    folder = token_store.new_token_folder(spark)
+    token_store.write_tokens(documents(spark, data_dir), default_tokenizer(), folder)
+    return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being marked good, from a model that saw three quarters of the labels."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    score = quality_classifier.scores(docs, quality_classifier.fit(docs, labels), F.col("text"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
