@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.llm import line_dedup, packing, quality_classifier, simhash, token_store
+from swarmlens.llm import license_scan, line_dedup, packing, quality_classifier, simhash, token_store
 from swarmlens.llm import quality_rules as rules
 from swarmlens.llm import source_mix as mix
 from swarmlens.sources.tables import table_path
@@ -74,3 +74,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_classifier.scores(docs, quality_classifier.fit(docs, labels), F.col("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices of every document; score is the best-covered one's share, 1 for a name."""
+    found = license_scan.scan_licenses(documents(spark, data_dir))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    named = F.size("names") > 0
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start").alias("first_word"),
+        F.array_max("names.start").alias("last_word"),
+        joined(F.col("names.label")).alias("base_labels"),
+        joined(F.concat("names.label", "notices.label")).alias("labels"),
+        F.when(named, 1.0).otherwise(F.least(F.coalesce(F.array_max("notices.share"), F.lit(0.0)), F.lit(1.0))).alias("score"),
+    )
