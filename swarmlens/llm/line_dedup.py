@@ -1,8 +1,8 @@
 """Remove lines that an earlier line repeats, word for word or but for one word.
 
 Exact repeats are found by a hash of the line's words. For near repeats, each
-distinct line of MIN_WORDS to MAX_WORDS words lists its deletion neighbourhood:
-hashed keys of the line without each of its words. Two lines that differ in one
+distinct line of MIN_WORDS to MAX_WORDS words that shares its first or last half
+with another line lists its deletion neighbourhood: hashed keys of the line without each of its words. Two lines that differ in one
 replaced word share the key of that place; a line that has one word more than
 another shares the other's whole. Per key only the earliest line is looked up,
 so no pairs of a group are made, and its edit distance is then checked.
@@ -39,6 +39,17 @@ def _neighbourhood(w: Column) -> Column:
     )
 
 
+def _halves(w: Column) -> Column:
+    """Keys of the first and the last half of a line's words.
+
+    Two lines within one word agree in half the words of the shorter one, before or
+    after the edit. The longer one may have a word more: it lists that length too.
+    """
+    sizes = F.array_distinct(F.array(F.floor(F.size(w) / 2).cast("int"), F.floor((F.size(w) - 1) / 2).cast("int")))
+    first = F.transform(sizes, lambda n: F.xxhash64(F.lit(0), n, F.slice(w, F.lit(1), n)))
+    return F.concat(first, F.transform(sizes, lambda n: F.xxhash64(F.lit(1), n, F.slice(w, F.size(w) - n + 1, n))))
+
+
 def within_one_word(a: Column, b: Column) -> Column:
     """Whether word arrays differ by at most one word replaced, added or left out."""
 
@@ -60,19 +71,25 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_words: int =
     split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     found = split.select(place.alias("place"), words(F.col("content")).alias("words")).where(F.size("words") > 0)
     # Two hashes: one of 64 bits would mix up a few lines among hundreds of billions.
-    lines = found.select("place", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"))
+    short = F.when(F.size("words").between(min_words, max_words), F.array_join("words", " "))
+    lines = checkpointed(found.select("place", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), short.alias("short")))
     first = lines.groupBy("h1", "h2").agg(F.min("place").alias("first"))
-    exact = lines.join(first, ["h1", "h2"]).where("place > first").select("place")
-
-    short = found.where(F.size("words").between(min_words, max_words))
-    distinct = checkpointed(short.groupBy("words").agg(F.min("place").alias("place")))
-    keys = distinct.select("place", F.explode(let(F.col("words"), _neighbourhood)).alias("k")).select("place", "k.*")
+    marked = lines.select("place", "h1", "h2").join(first, ["h1", "h2"])
+    exact = marked.where("place > first").select("place")
+
+    distinct = checkpointed(lines.where("short is not null").groupBy("short").agg(F.min("place").alias("place")).select("place", F.split("short", " ").alias("words")))
+    # Most lines share neither half with another line, and need no neighbourhood.
+    halves = distinct.select(F.xxhash64("place").alias("id"), F.explode(let(F.col("words"), _halves)).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("half")
+    likely = halves.join(shared, "half").select("id").distinct()
+    candidates = checkpointed(distinct.join(likely, F.xxhash64("place") == F.col("id"), "leftsemi"))
+    keys = candidates.select("place", F.explode(let(F.col("words"), _neighbourhood)).alias("k")).select("place", "k.*")
     of_kind = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("place")))
     earliest = keys.groupBy("key").agg(of_kind(0).alias("swapped"), of_kind(1).alias("whole"), of_kind(2).alias("cut"))
     match = F.when(F.col("kind") == 0, F.col("swapped")).when(F.col("kind") == 1, F.col("cut")).otherwise(F.col("whole"))
     near = keys.join(earliest, "key").select("place", match.alias("match")).where("match < place").distinct()
-    own = distinct.select(F.col("place"), F.col("words").alias("own"))
-    other = distinct.select(F.col("place").alias("match"), F.col("words").alias("other"))
+    own = candidates.select(F.col("place"), F.col("words").alias("own"))
+    other = candidates.select(F.col("place").alias("match"), F.col("words").alias("other"))
     near = near.join(own, "place").join(other, "match").where(within_one_word(F.col("own"), F.col("other"))).select("place")
     # A near repeat's own exact repeats are later lines, so `exact` has them.
     return exact.union(near).distinct().select("place.*")
