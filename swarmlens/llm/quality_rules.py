@@ -105,15 +105,24 @@ def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         total = let(F.col("weights"), lambda w: F.aggregate(found, F.lit(0.0), lambda total, b: total + F.get(w, b)))
         return total / F.greatest(F.size(found), F.lit(1))
 
-    measured = docs.select(as_one(docs), weights.alias("weights")).select(
-        "doc",
-        let(words(text), lambda w: F.struct(F.length(F.array_join(w, "")).cast("long").alias("word_chars"), F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"), let(buckets(w), mean_weight).alias("likeness"))).alias("found"),
-        F.when(text.rlike(f"[{_SYMBOLS}]"), F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).otherwise(0).cast("long").alias("n_symbols"),
-        repeated_lines(text).alias("n_dup_lines"),
-    )
-    flat = measured.select("doc", "found.n_words", "found.word_chars", "n_symbols", "n_dup_lines", "found.n_repeat_words", "found.likeness")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return flat.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("likeness") >= MIN_LIKENESS))
+    def statistics(w: Column) -> Column:
+        return F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            repeated_words(w).alias("n_repeat_words"),
+            let(buckets(w), mean_weight).alias("likeness"),
+        )
+
+    def judged(found: Column) -> Column:
+        failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+        return F.struct(found.alias("found"), failed.alias("base_failed"), (~failed & (found["likeness"] >= MIN_LIKENESS)).alias("kept"))
+
+    # One expression makes the verdict, so that a filter on it works out the statistics once.
+    verdict = let(let(words(text), statistics), judged)
+    symbols = F.when(text.rlike(f"[{_SYMBOLS}]"), F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).otherwise(0)
+    rows = docs.select(as_one(docs), weights.alias("weights")).select("doc", verdict.alias("verdict"), symbols.cast("long").alias("n_symbols"), repeated_lines(text).alias("n_dup_lines"))
+    found = [F.col(f"verdict.found.{c}") for c in ("n_repeat_words", "likeness")]
+    return rows.select("doc", "verdict.found.n_words", "verdict.found.word_chars", "n_symbols", "n_dup_lines", *found, "verdict.base_failed", "verdict.kept")
 
 
 def kept_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
