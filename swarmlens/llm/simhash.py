@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.llm.components import component_roots
+from swarmlens.llm.text import as_one
 from swarmlens.plans.storage import checkpointed
 
 SHINGLE_WORDS = 3
@@ -148,7 +149,7 @@ def close_pairs(prints: DataFrame, most: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
-    """Every row's doc_id, print (signed long), text_hash and component: the smallest doc_id it is linked to.
+    """Every row's doc_id, print (signed long), text_hash, root (a fingerprint) and component: the smallest doc_id linked to it.
 
     Rows are linked if their fingerprints differ in at most `most` bits, and so are
     those that others connect. Null and blank texts have fingerprint 0 and are linked
@@ -159,7 +160,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_
     roots = component_roots(close_pairs(prints.select("print"), most))
     rooted = prints.join(roots, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("root", "print").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    return rows.join(rooted.join(firsts, "root").select("print", "component"), "print")
+    return rows.join(rooted.join(firsts, "root").select("print", "root", "component"), "print")
 
 
 def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: int = MAX_BITS) -> DataFrame:
@@ -167,10 +168,9 @@ def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, most: in
 
     Of several rows with that doc_id one stays.
     """
-    from swarmlens.llm.text import as_one
-
-    found = near_duplicates(docs, size, most)
-    chosen = found.where(F.col("doc_id").eqNullSafe(F.col("component"))).groupBy("component").agg(F.min("text_hash").alias("chosen_hash"))
+    # A doc_id may stand for several texts, so components go by their root.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    chosen = near_duplicates(docs, size, most).groupBy("root").agg(first).select("first.doc_id", "first.text_hash")
     rows = docs.select(as_one(docs), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    kept = rows.join(chosen, F.col("id").eqNullSafe(F.col("component")) & (F.col("hash") == F.col("chosen_hash")))
-    return kept.groupBy("component", "chosen_hash").agg(F.first("doc").alias("doc")).select("doc.*")
+    kept = rows.join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
+    return kept.groupBy("id", "hash").agg(F.first("doc").alias("doc")).select("doc.*")
