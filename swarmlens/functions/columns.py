@@ -115,9 +115,12 @@ def event_time(seconds: Column | str) -> Column:
     """
     s = nan_to_null(seconds)
     micros = F.when(F.abs(s) < _MAX_EPOCH_SECONDS, F.round(s * F.lit(1_000_000.0)).cast("long"))
-    # An interval added to the NTZ epoch keeps the result free of any time zone.
+    # An interval added to the NTZ epoch keeps the result free of any time zone. Its
+    # seconds part holds under 1e12 s, so whole days go by themselves.
+    day = F.lit(86_400_000_000)
+    rest = F.pmod(micros, day)
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        secs=(micros.cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+        days=F.round((micros - rest) / day).cast("int"), secs=(rest.cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
     )
 
 

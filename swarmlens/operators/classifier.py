@@ -138,6 +138,9 @@ class EventClassifier:
         clean = complete_rows(events)
         self.index = category_index(clean).persist()
         rows = assemble(with_indexes(split(clean, test_fraction, seed), self.index))
+        # The forest takes any number of labels if the column says how many there are.
+        labels = self.index.where(F.col("column") == "event_type").count()
+        rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": labels}})
         # Training rescans these rows once per tree level; spread them over every core.
         parallelism = events.sparkSession.sparkContext.defaultParallelism
         if rows.rdd.getNumPartitions() < parallelism:
@@ -155,7 +158,7 @@ class EventClassifier:
         )
 
     def label_mapping_text(self) -> str:
-        rows = self.label_mapping().orderBy("prediction").limit(50).collect()
+        rows = self.label_mapping().orderBy("prediction").collect()
         return ", ".join(f"{int(r[0])}={r[1]}" for r in rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:

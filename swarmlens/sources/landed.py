@@ -38,9 +38,9 @@ def _cp1251_map() -> tuple[str, str]:
 
 _CP1251_SRC, _CP1251_DST = _cp1251_map()
 
-# Numeric text accepted for integer columns and for double columns.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Numeric text accepted for integer columns and for double columns. `$` would also allow a final line end.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decode_cp1251(content: Column | str) -> Column:

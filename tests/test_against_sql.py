@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duckdb_rows, rows_of
+from table_rows import duckdb_rows, rows_of
 from swarmlens import jobs
 from swarmlens.operators import classifier, drones, enrich, geofence, panels, zones
 

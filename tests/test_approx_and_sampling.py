@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-from conftest import rows_of
+from table_rows import rows_of
 from swarmlens import jobs
 from swarmlens.operators.sampling import event_sample
 from swarmlens.operators.zones import ZONE_PROCESSING_TIMES_SQL

@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root, rows_of
+from table_rows import data_root, rows_of
 from swarmlens.schema import EVENT_HEADER, EVENT_SCHEMA
 from swarmlens.sources import landed, tables
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import Row
 
-from conftest import rows_of
+from table_rows import rows_of
 from swarmlens.operators.drones import drone_report
 from swarmlens.plans import batch
 from swarmlens.sources import csv_files, landed

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import rows_of
+from table_rows import rows_of
 from swarmlens.operators.drones import drone_summary
 from swarmlens.operators.enrich import enrich
 from swarmlens.plans import batch

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_rows import rows_of
 from swarmlens.functions.columns import efficiency_class, nan_to_null
 from swarmlens.operators import drones, enrich, panels
 from swarmlens.schema import EVENT_SCHEMA

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duckdb_rows, rows_of
+from table_rows import duckdb_rows, rows_of
 from swarmlens.functions.columns import efficiency_class
 from swarmlens.operators import drones, enrich, panels, stats, zones
 from swarmlens.sources import tables
