@@ -105,9 +105,10 @@ def plan_groups(together: np.ndarray, count: int, most: int = MAX_BITS) -> list[
     Thresholds t of the groups satisfy sum(t + 1) = most + 1: if each group
     differed in more than its t bits, more than `most` would differ in all. -1 skips a group.
     """
-    ones = np.diag(together) / max(count, 1)
+    count = max(count, 1)
+    ones = np.diag(together) / count
     spread = np.sqrt(np.clip(ones * (1 - ones), 1e-9, None))
-    related = np.abs(together / max(count, 1) - np.outer(ones, ones)) / np.outer(spread, spread)
+    related = np.abs(together / count - np.outer(ones, ones)) / np.outer(spread, spread)
     np.fill_diagonal(related, 0)
     best: tuple[float, list[tuple[list[int], int]]] = (math.inf, [])
     for groups in range(1, most + 2):
