@@ -170,7 +170,7 @@ def test_suffix_automaton_and_notices(docs, rows, empty):
     scanner = LicenseScanner()
     for label, notice in NOTICES.items():
         assert (label, 1.0) in {(s[0], s[3]) for s in scanner.scan(f"before {notice} after")["spans"]}
-    assert scanner.scan("the MIT license, a gnu general public license")["names"] == [(1, "mit"), (5, "gpl")]
+    assert scanner.scan("the MIT license, a gnu general public license")["names"] == [(1, "mit"), (4, "gpl")]
     assert scan_licenses(docs).count() == len(rows)
     assert scan_licenses(empty).count() == 0
 
