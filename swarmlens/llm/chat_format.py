@@ -48,20 +48,22 @@ def best_paths(messages: DataFrame, most: int = 1) -> DataFrame:
     same = lambda of, tree="t", i="i": F.col("tree").eqNullSafe(F.col(tree)) & (F.col(of) == F.col(i))
     reach = checkpointed(nodes.join(known, same("parent"), "left").select("tree", "id", F.col("i").alias("up"), "total", F.lit(1).cast("long").alias("depth")))
     leaves = reach.select("tree", "id").join(reach.where("up is not null").select(F.col("tree").alias("t"), F.col("up").alias("i")).distinct(), same("id"), "left_anti")
-    jumps = []
+    # Messages that reach their root leave the turns that follow, which only long chains need.
+    jumps, at_root, climbing = [], reach.where("up is null"), reach.where("up is not null")
     for _ in range(reach.count().bit_length() + 1):
-        if not reach.where("up is not null").take(1):
+        if not climbing.take(1):
             break
-        jumps.append(reach.where("up is not null").select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("up").alias("above")))
-        further = reach.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("up").alias("up2"), F.col("total").alias("total2"), F.col("depth").alias("depth2"))
-        plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-        reach = checkpointed(reach.join(further, same("up"), "left").select("tree", "id", F.col("up2").alias("up"), plus("total", "total2"), plus("depth", "depth2")))
-    ends = reach.where("up is null").join(leaves.select(F.col("tree").alias("t"), F.col("id").alias("i")), same("id"), "left_semi")
+        jumps.append(climbing.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("up").alias("above")))
+        further = at_root.union(climbing).select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("up").alias("up2"), F.col("total").alias("total2"), F.col("depth").alias("depth2"))
+        plus = lambda a, b: (F.col(a) + F.col(b)).alias(a)
+        moved = checkpointed(climbing.join(further, same("up")).select("tree", "id", F.col("up2").alias("up"), plus("total", "total2"), plus("depth", "depth2")))
+        at_root, climbing = at_root.union(moved.where("up is null")), moved.where("up is not null")
+    ends = at_root.join(leaves.select(F.col("tree").alias("t"), F.col("id").alias("i")), same("id"), "left_semi")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), F.desc("depth"), "id"))
-    paths = ends.withColumn("rank", rank).where(F.col("rank") <= most).select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"))
+    paths = checkpointed(ends.withColumn("rank", rank).where(F.col("rank") <= most).select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up")))
     for k, jump in enumerate(jumps):
         more = paths.join(jump, same("id")).select("tree", "leaf", F.col("above").alias("id"), (F.col("up") + (1 << k)).alias("up"))
-        paths = checkpointed(paths.union(more))
+        paths = paths.union(checkpointed(more))
     return paths
 
 
