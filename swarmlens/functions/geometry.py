@@ -78,46 +78,6 @@ def _double(v: float) -> str:
     return f"CAST({float(v)!r} AS DOUBLE)"
 
 
-def strictly_inside_polygon(x: str, y: str, vertices: Sequence[tuple[float, float]] | None) -> Column:
-    """The test of columns `x`, `y` against a literal polygon given as (x, y) pairs.
-
-    The edges are unrolled into plain comparisons with constants, which Spark
-    compiles into generated code. Zero-length edges from repeated vertices are
-    dropped since they cannot change the answer; horizontal edges never cross
-    the ray; fewer than three distinct vertices contain nothing.
-    """
-    if vertices is None or len(set(vertices)) < 3:
-        return F.lit(False)
-    ring = [(float(a), float(b)) for a, b in vertices]
-    pairs = [(ring[i], ring[(i + 1) % len(ring)]) for i in range(len(ring))]
-    pairs = [(a, b) for a, b in pairs if a != b]
-    px, py = _q(x), _q(y)
-    on_edge, crossings = [], []
-    for (ax, ay), (bx, by) in pairs:
-        a_x, a_y, b_x, b_y = (_double(v) for v in (ax, ay, bx, by))
-        on_edge.append(
-            f"(({b_x} - {a_x}) * ({py} - {a_y}) - ({b_y} - {a_y}) * ({px} - {a_x}) = 0"
-            f" AND {px} BETWEEN {_double(min(ax, bx))} AND {_double(max(ax, bx))}"
-            f" AND {py} BETWEEN {_double(min(ay, by))} AND {_double(max(ay, by))})"
-        )
-        if ay != by:
-            crossings.append(
-                f"CASE WHEN ({a_y} > {py}) <> ({b_y} > {py})"
-                f" AND {px} < {a_x} + ({py} - {a_y}) * ({b_x} - {a_x}) / ({b_y} - {a_y}) THEN 1 ELSE 0 END"
-            )
-    xs = [v[0] for v in ring]
-    ys = [v[1] for v in ring]
-    # A point strictly inside a polygon lies strictly inside its bounding box.
-    in_box = (
-        f"{px} > {_double(min(xs))} AND {px} < {_double(max(xs))}"
-        f" AND {py} > {_double(min(ys))} AND {py} < {_double(max(ys))}"
-    )
-    parity = f"({' + '.join(crossings) or '0'}) % 2 = 1"
-    return F.expr(
-        f"coalesce(CASE WHEN {in_box} THEN NOT ({' OR '.join(on_edge)}) AND {parity} ELSE false END, false)"
-    )
-
-
 def strictly_inside_sql(px: str, py: str, vertices: str) -> str:
     """The same test as DuckDB SQL over a list-of-struct vertices expression."""
     edges = (

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swarmlens.operators import approx, classifier, drones, enrich, geofence, panels, sampling, zones
-from swarmlens.plans import batch, dashboard, ingest
+from swarmlens.operators import approx, classifier, drones, enrich, geofence, missions, panels, sampling, zones
+from swarmlens.plans import batch, clean_events, dashboard, ingest
 from swarmlens.plans.storage import dataset_root
+from swarmlens.schema import EVENT_COLUMNS
 from swarmlens.sources import csv_files, landed, tables
 
 
@@ -156,6 +157,25 @@ def geofence_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return geofence.fence_event_counts(_events(spark, data_dir), tables.geofences(spark, data_dir))
 
 
+def fence_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geofence.fence_dwell(_events(spark, data_dir), tables.geofences(spark, data_dir))
+
+
+# --- mission runs ---------------------------------------------------------------------
+
+
+def mission_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missions.mission_run_report(_events(spark, data_dir))
+
+
+def drone_flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missions.drone_flight_routes(_events(spark, data_dir))
+
+
+def unfinished_zone_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missions.unfinished_zone_dispatch(_events(spark, data_dir))
+
+
 # --- stored tables, exports and landed files ------------------------------------------
 
 
@@ -211,6 +231,16 @@ def landed_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.file_checks(tables.landed_files(spark, data_dir))
 
 
+def daily_fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.daily_fleet_report(tables.landed_files(spark, data_dir))
+
+
+def clean_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = _events(spark, data_dir).select(*EVENT_COLUMNS)
+    new = landed.parse_landed(tables.landed_files(spark, data_dir)).select(*EVENT_COLUMNS)
+    return clean_events.store_clean_events(spark, stored.union(new), _root(spark, data_dir))
+
+
 def inferred_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_inferred(spark, tables.landed_files(spark, data_dir), _root(spark, data_dir))
 
@@ -261,6 +291,10 @@ def event_classifier_predictions(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def event_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return classifier.EventClassifier(_events(spark, data_dir)).report()
+
+
 def event_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model = classifier.EventClassifier(_events(spark, data_dir))
     landed_rows = landed.parse_landed(tables.landed_files(spark, data_dir))

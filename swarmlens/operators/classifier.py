@@ -75,6 +75,20 @@ def _index_of(index: DataFrame, column: str, alias: str) -> DataFrame:
     )
 
 
+# Most bytes of an index that joins copy to every executor.
+MAX_COPIED_BYTES = 32 << 20
+
+
+def _copied_if_small(index: DataFrame, table: DataFrame) -> DataFrame:
+    """`table`, made from `index`, marked to be copied to every executor if the index is small.
+
+    Rows then stay where they are instead of meeting by state or mode, which have few
+    values. A larger index is joined by value, and AQE splits the frequent ones.
+    """
+    size = index.agg(F.sum(F.octet_length("value") + 64)).first()[0] or 0
+    return F.broadcast(table) if size <= MAX_COPIED_BYTES else table
+
+
 def with_indexes(rows: DataFrame, index: DataFrame, label: bool = True) -> DataFrame:
     """Attach state_index, mode_index and (with `label`) the event_type label by joining the index.
 
@@ -85,7 +99,7 @@ def with_indexes(rows: DataFrame, index: DataFrame, label: bool = True) -> DataF
     if label:
         joins.append(("event_type", "label", "event_type"))
     for column, alias, key in joins:
-        idx = _index_of(index, column, alias)
+        idx = _copied_if_small(index, _index_of(index, column, alias))
         out = out.join(idx, out[key] == idx[f"_{alias}_value"]).drop(f"_{alias}_value")
     return out.drop("_mode_text")
 
@@ -164,7 +178,7 @@ class EventClassifier:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Scored rows with `predicted_event_type`, the text of the predicted label index."""
         scored = self.model.transform(rows)
-        return scored.join(self.label_mapping(), "prediction")
+        return scored.join(_copied_if_small(self.index, self.label_mapping()), "prediction")
 
     def accuracy(self) -> DataFrame:
         """One row: train rows, test rows and the share of test rows predicted correctly."""
@@ -179,6 +193,27 @@ class EventClassifier:
         )
         return counts.select("train_rows", "test_rows", correct.scalar().alias("accuracy"))
 
+    def report(self) -> DataFrame:
+        """Every event type with its index, test rows, predictions, hits, precision and recall."""
+        pairs = self.model.transform(self.test).groupBy("label", "prediction").agg(F.count("*").alias("n"))
+        none, n = F.lit(0).cast("long"), F.col("n")
+        hits = F.when(F.col("label") == F.col("prediction"), n).otherwise(none)
+        entry = lambda of, test, predicted, correct: F.struct(
+            F.col(of).alias("prediction"), test.alias("test"), predicted.alias("predicted"), correct.alias("correct")
+        )
+        entries = pairs.select(F.inline(F.array(entry("label", n, none, hits), entry("prediction", none, n, none))))
+        sums = entries.groupBy("prediction").agg(*[F.sum(c).alias(c) for c in ("test", "predicted", "correct")])
+        rows = self.label_mapping().join(sums, "prediction", "left").na.fill(0, ["test", "predicted", "correct"])
+        return rows.select(
+            F.col("prediction").cast("int").alias("label_index"),
+            F.col("predicted_event_type").alias("event_type"),
+            F.col("test").alias("test_rows"),
+            F.col("predicted").alias("predicted_rows"),
+            F.col("correct").alias("correct_rows"),
+            F.try_divide("correct", "predicted").alias("precision"),
+            F.try_divide("correct", "test").alias("recall"),
+        )
+
     def score(self, events: DataFrame) -> DataFrame:
         """Predictions for complete rows whose state and mode have an index."""
         rows = assemble(with_indexes(complete_rows(events), self.index, label=False))

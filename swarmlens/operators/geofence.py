@@ -1,12 +1,9 @@
 """Geofence filters and per-fence event counts.
 
-The fence table is a small dimension (a dozen polygons). When its size is
-within `max_inline_vertices`, the polygons are read once and inlined as
-literals, so testing events costs one projection over a single scan with no
-join. Larger fence tables take a grid-indexed equi-join instead: fences are
-exploded into the coarse grid cells their bounding boxes touch, events are
-keyed by their cell, and only (event, fence) candidates sharing a cell are
-tested.
+Fences are exploded into the coarse grid cells that their bounding boxes touch,
+events are keyed by their cell, and only events and fences that share a cell are
+tested. Cells are sized after the largest fence, so none covers more than
+(GRID_STEPS + 1) squared of them.
 """
 
 from __future__ import annotations
@@ -14,107 +11,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.functions.geometry import (
-    bounding_box,
-    polygon_edges,
-    strictly_inside_edges,
-    strictly_inside_polygon,
-    strictly_inside_sql,
-)
+from swarmlens.functions.columns import is_present
+from swarmlens.functions.geometry import bounding_box, polygon_edges, strictly_inside_edges, strictly_inside_sql
 from swarmlens.schema import EVENT_COLUMNS
 
-# Polygons whose vertices together stay under this bound are inlined into the plan.
-MAX_INLINE_VERTICES = 5_000
-# Cell size of the grid index used beyond that bound, in field units.
-GRID_CELL = 100.0
+# Grid cells along the longer side of the largest fence.
+GRID_STEPS = 16
 
 
-def _fence_rows(fences: DataFrame, limit: int) -> list | None:
-    """The fences as driver rows if their total vertex count is within `limit`, else None."""
-    sized = fences.select(
-        "fence_id", "vertices", F.coalesce(F.size("vertices"), F.lit(0)).alias("_n")
+def inside_fences(points: DataFrame, fences: DataFrame) -> DataFrame:
+    """Every row of `points` (with x and y) once for each fence that it lies strictly inside, with its fence_id."""
+    x_lo, x_hi, y_lo, y_hi = bounding_box(F.col("vertices"))
+    areas = fences.where(F.size("vertices") >= 3)
+    longest = areas.agg(F.max(F.greatest(x_hi - x_lo, y_hi - y_lo))).first()[0]
+    cell = F.lit((longest or 1.0) / GRID_STEPS)
+    steps = lambda lo, hi: F.explode(F.sequence(F.floor(lo / cell), F.floor(hi / cell)))
+    boxes = areas.select(
+        "fence_id",
+        polygon_edges(F.col("vertices")).alias("_edges"),
+        x_lo.alias("_xl"),
+        x_hi.alias("_xh"),
+        y_lo.alias("_yl"),
+        y_hi.alias("_yh"),
+        F.size(F.array_distinct("vertices")).alias("_nv"),
     )
-    total = sized.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.count("*")).first()
-    if total[0] > limit or total[1] > limit:
-        return None
-    return sized.select("fence_id", "vertices").collect()
-
-
-def _vertices(row) -> list[tuple[float, float]] | None:
-    if row["vertices"] is None:
-        return None
-    return [(v["x"], v["y"]) for v in row["vertices"]]
+    cells = boxes.withColumn("_cx", steps(F.col("_xl"), F.col("_xh"))).withColumn("_cy", steps(F.col("_yl"), F.col("_yh")))
+    located = points.where(is_present("x", double=True) & is_present("y", double=True))
+    keyed = located.withColumns({"_cx": F.floor(F.col("x") / cell), "_cy": F.floor(F.col("y") / cell)})
+    inside = strictly_inside_edges("x", "y", "_edges", ("_xl", "_xh", "_yl", "_yh"), "_nv")
+    return keyed.join(cells, ["_cx", "_cy"]).where(inside).select(*points.columns, "fence_id")
 
 
 def within_fence(events: DataFrame, fences: DataFrame, fence_id: int = 1) -> DataFrame:
     """Events strictly inside the polygon of fence `fence_id`, repeats kept."""
-    rows = fences.where(F.col("fence_id") == fence_id).select("vertices").limit(2).collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected exactly one fence with id {fence_id}, found {len(rows)}")
-    vertices = _vertices(rows[0])
-    if vertices is not None and len(vertices) > MAX_INLINE_VERTICES:
-        raise ValueError(f"fence {fence_id} has {len(vertices)} vertices, above the inline bound")
-    return events.where(strictly_inside_polygon("x", "y", vertices))
-
-
-def fence_event_counts(
-    events: DataFrame, fences: DataFrame, max_inline_vertices: int = MAX_INLINE_VERTICES
-) -> DataFrame:
+    fence = fences.where(F.col("fence_id") == fence_id)
+    found = fence.count()
+    if found != 1:
+        raise ValueError(f"expected exactly one fence with id {fence_id}, found {found}")
+    return inside_fences(events, fence).drop("fence_id")
+
+
+def fence_event_counts(events: DataFrame, fences: DataFrame) -> DataFrame:
     """Events of each exact event_type strictly inside each fence; only non-zero counts."""
-    rows = _fence_rows(fences, max_inline_vertices)
-    if rows is None:
-        return _fence_event_counts_indexed(events, fences)
-    if not rows:
-        return events.sparkSession.createDataFrame([], "fence_id bigint, event_type string, events bigint")
-    # Flags first, in a projection of their own, so the aggregate stays small enough
-    # for generated code.
-    flags = events.select(
-        "event_type",
-        *[strictly_inside_polygon("x", "y", _vertices(r)).alias(f"f{i}") for i, r in enumerate(rows)],
-    )
-    counts = flags.groupBy("event_type").agg(
-        *[F.count_if(F.col(f"f{i}")).alias(f"f{i}") for i in range(len(rows))]
-    )
-    pairs = ", ".join(f"{int(r['fence_id'])}L, f{i}" for i, r in enumerate(rows))
-    long = counts.select(
-        "event_type", F.expr(f"stack({len(rows)}, {pairs}) AS (fence_id, events)")
-    )
-    return long.where(F.col("events") > 0).select("fence_id", "event_type", "events")
+    inside = inside_fences(events.select("event_type", "x", "y"), fences)
+    return inside.groupBy("fence_id", "event_type").agg(F.count("*").alias("events"))
 
 
-def _fence_event_counts_indexed(
-    events: DataFrame, fences: DataFrame, cell: float = GRID_CELL
-) -> DataFrame:
-    """Grid-indexed form of `fence_event_counts` for fence tables too large to inline."""
-    x_lo, x_hi, y_lo, y_hi = bounding_box(F.col("vertices"))
-    c = F.lit(cell)
-    fence_cells = (
-        fences.where(F.size("vertices") >= 3)
-        .select(
-            "fence_id",
-            polygon_edges(F.col("vertices")).alias("_edges"),
-            x_lo.alias("_xl"),
-            x_hi.alias("_xh"),
-            y_lo.alias("_yl"),
-            y_hi.alias("_yh"),
-            F.size(F.array_distinct("vertices")).alias("_nv"),
-            F.floor(x_lo / c).alias("_x0"),
-            F.floor(x_hi / c).alias("_x1"),
-            F.floor(y_lo / c).alias("_y0"),
-            F.floor(y_hi / c).alias("_y1"),
-        )
-        .withColumn("_cx", F.explode(F.sequence("_x0", "_x1")))
-        .withColumn("_cy", F.explode(F.sequence("_y0", "_y1")))
-        .drop("_x0", "_x1", "_y0", "_y1")
-    )
-    keyed = events.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
-        "event_type", "x", "y", F.floor(F.col("x") / c).alias("_cx"), F.floor(F.col("y") / c).alias("_cy")
-    )
-    candidates = keyed.join(fence_cells, ["_cx", "_cy"])
-    inside = candidates.where(
-        strictly_inside_edges("x", "y", "_edges", ("_xl", "_xh", "_yl", "_yh"), "_nv")
+def fence_dwell(events: DataFrame, fences: DataFrame) -> DataFrame:
+    """Per fence and drone: claims and completions strictly inside, and their share of all the drone's work."""
+    work = events.where(F.col("event_type").isin("zone_claimed", "zone_processed") & F.col("drone_id").isNotNull())
+    totals = work.groupBy("drone_id").agg(F.count("*").alias("_all"))
+    inside = inside_fences(work.select("event_type", "drone_id", "x", "y"), fences).groupBy("fence_id", "drone_id").agg(
+        F.count_if(F.col("event_type") == "zone_claimed").alias("claim_events"),
+        F.count_if(F.col("event_type") == "zone_processed").alias("processing_events"),
     )
-    return inside.groupBy("fence_id", "event_type").agg(F.count("*").alias("events"))
+    share = (F.col("claim_events") + F.col("processing_events")) / F.col("_all")
+    return inside.join(totals, "drone_id").select("fence_id", "drone_id", "claim_events", "processing_events", share.alias("work_share"))
 
 
 GEOFENCE_EVENTS_SQL = f"""
@@ -130,3 +82,15 @@ WHERE e.x IS NOT NULL AND e.y IS NOT NULL AND f.vertices IS NOT NULL
   AND {strictly_inside_sql("e.x", "e.y", "f.vertices")}
 GROUP BY 1, 2
 """
+
+FENCE_DWELL_SQL = f"""
+WITH w AS (SELECT * FROM drone_events
+           WHERE event_type IN ('zone_claimed', 'zone_processed') AND drone_id IS NOT NULL),
+n AS (SELECT drone_id, count(*) AS n FROM w GROUP BY 1)
+SELECT f.fence_id, w.drone_id, count(*) FILTER (WHERE event_type = 'zone_claimed') AS claim_events,
+       count(*) FILTER (WHERE event_type = 'zone_processed') AS processing_events, count(*) / any_value(n.n) AS work_share
+FROM w JOIN n USING (drone_id), geofences f
+WHERE w.x IS NOT NULL AND w.y IS NOT NULL AND f.vertices IS NOT NULL
+  AND {strictly_inside_sql("w.x", "w.y", "f.vertices")}
+GROUP BY 1, 2
+"""

@@ -23,7 +23,7 @@ from swarmlens.operators.drones import (
 from swarmlens.operators.enrich import enrich
 from swarmlens.operators.panels import row_counts
 from swarmlens.plans.enriched_store import EnrichedStore
-from swarmlens.plans.storage import VersionedTable, checkpointed
+from swarmlens.plans.storage import VersionedTable, checkpointed, list_dir
 from swarmlens.plans.summary_store import DroneSummaryStore
 from swarmlens.schema import EVENT_COLUMNS
 from swarmlens.sources import csv_files
@@ -55,9 +55,10 @@ def report_file(spark: SparkSession, root: str, name: str) -> str:
     """Path of the newest committed CSV file of report `name`."""
     table = VersionedTable(spark, posixpath.join(root, name))
     folder = table.current_path("report")
-    if folder is None:
-        raise FileNotFoundError(f"no committed report {name!r} under {root}")
-    return folder
+    files = [] if folder is None else [n for n in list_dir(spark, folder) if n.endswith(".csv")]
+    if len(files) != 1:
+        raise FileNotFoundError(f"no report file {name!r} under {folder or root}")
+    return posixpath.join(folder, files[0])
 
 
 def export_drone_report(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:

@@ -51,13 +51,20 @@ def load_inferred(spark: SparkSession, files: DataFrame, root: str) -> DataFrame
     path = posixpath.join(table.version_path(version), "data")
     file_lines(files).where(F.col("line_no") > 1).select("line").write.text(path)
     table.mark_committed(version)
-    df = csv_files.read_csv_inferred(spark, path, header=False)
-    if df is None:
-        raise FileNotFoundError(path)
-    cols = df.columns
-    return df.select(
+    # All ten columns are named first: left to itself, the reader takes their number from one line.
+    as_text = ", ".join(f"`{name}` string" for name in EVENT_COLUMNS)
+    text = spark.read.schema(as_text).option("encoding", "UTF-8").csv(path)
+    return text.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in _inferred_types(text).items()])
+
+
+def _inferred_types(text: DataFrame) -> dict[str, str]:
+    """For each text column the narrowest of int, bigint, double and string that takes all its values."""
+    kinds = ("int", "bigint", "double")
+    misfits = text.agg(
         *[
-            (F.col(cols[i]) if i < len(cols) else F.lit(None).cast("string")).alias(name)
-            for i, name in enumerate(EVENT_COLUMNS)
+            F.count_if(F.col(name).isNotNull() & F.col(name).try_cast(kind).isNull()).alias(f"{name} {kind}")
+            for name in text.columns
+            for kind in kinds
         ]
-    )
+    ).first()
+    return {name: next((k for k in kinds if not misfits[f"{name} {k}"]), "string") for name in text.columns}

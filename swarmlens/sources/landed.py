@@ -182,11 +182,51 @@ def file_checks(files: DataFrame) -> DataFrame:
 
 
 def _resent_of(meta: DataFrame) -> DataFrame:
-    """path, length and the earliest other path with the same digest and length."""
-    w = Window.partitionBy("_digest", "length").orderBy("modification_time", "path")
-    first_path = F.first("path").over(w)
-    return meta.select(
-        "path",
-        "length",
-        F.when((F.col("length") > 0) & (first_path != F.col("path")), first_path).alias("resent_of"),
+    """The rows of `meta` and resent_of: the earliest other path with the same digest and length.
+
+    The earliest path per digest is a minimum, combined before the shuffle, and
+    empty files take no part, so no task gathers a group of equal files.
+    """
+    earliest = F.min(F.struct("modification_time", "path"))
+    firsts = (
+        meta.where(F.col("length") > 0)
+        .groupBy("_digest", "length")
+        .agg(earliest.alias("_first"), F.count("*").alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_digest", "length", F.col("_first.path").alias("_first_path"))
+    )
+    return meta.join(firsts, ["_digest", "length"], "left").select(
+        *meta.columns, F.when(F.col("_first_path") != F.col("path"), F.col("_first_path")).alias("resent_of")
+    )
+
+
+def daily_fleet_report(files: DataFrame) -> DataFrame:
+    """Per landing date: files, re-sent files, and the fleet's figures from files that came first.
+
+    zones_to_date counts each processed zone once, from the first date it was reported on.
+    """
+    meta = files.select("path", "modification_time", "length", F.sha2("content", 256).alias("_digest"))
+    dated = _resent_of(meta).select("path", F.to_date("modification_time").alias("landing_date"), F.col("resent_of").isNotNull().alias("_again"))
+    by_date = dated.groupBy("landing_date").agg(F.count("*").alias("files"), F.count_if("_again").alias("resent_files"))
+    rows = parse_landed(files).join(dated.where("not _again"), "path")
+    worker = F.col("drone_id") >= 0
+    battery = F.when(worker & ~F.isnan("battery"), F.col("battery"))
+    figures = rows.groupBy("landing_date").agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("event_type") == "drone_disabled").alias("failures"),
+        F.avg(battery).alias("avg_battery"),
+    )
+    # Distinct drones and zones are reduced before they are counted, so no task gathers a day's.
+    drones = rows.where(worker).select("landing_date", "drone_id").distinct().groupBy("landing_date").agg(F.count("*").alias("active_drones"))
+    done = rows.where((F.col("event_type") == "zone_processed") & (F.col("zone_id") >= 0)).select("landing_date", "zone_id").distinct()
+    zones = done.groupBy("landing_date").agg(F.count("*").alias("processed_zones"))
+    new = done.groupBy("zone_id").agg(F.min("landing_date").alias("landing_date")).groupBy("landing_date").agg(F.count("*").alias("_new"))
+    out = by_date
+    for table in (figures, drones, zones, new):
+        out = out.join(table, "landing_date", "left")
+    counts = ["events", "active_drones", "failures", "processed_zones", "_new"]
+    # One row per date from here on.
+    to_date = F.sum("_new").over(Window.orderBy("landing_date")).alias("zones_to_date")
+    return out.na.fill(0, counts).select(
+        "landing_date", "files", "resent_files", "events", "active_drones", "failures", "avg_battery", "processed_zones", to_date
     )

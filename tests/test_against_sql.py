@@ -4,7 +4,7 @@ import pytest
 
 from table_rows import duckdb_rows, rows_of
 from swarmlens import jobs
-from swarmlens.operators import classifier, drones, enrich, geofence, panels, zones
+from swarmlens.operators import classifier, drones, enrich, geofence, missions, panels, zones
 
 # job, SQL stating its result, whether row order is part of the result
 CASES = {
@@ -54,6 +54,10 @@ CASES = {
     "zone_claim_latency_stats": (jobs.zone_claim_latency_stats, zones.ZONE_CLAIM_LATENCY_STATS_SQL, False),
     "drone_battery_drain_rate": (jobs.drone_battery_drain_rate, zones.DRONE_BATTERY_DRAIN_RATE_SQL, False),
     "zone_rework": (jobs.zone_rework, zones.ZONE_REWORK_SQL, False),
+    "fence_dwell": (jobs.fence_dwell, geofence.FENCE_DWELL_SQL, False),
+    "mission_run_report": (jobs.mission_run_report, missions.MISSION_RUN_REPORT_SQL, False),
+    "drone_flight_routes": (jobs.drone_flight_routes, missions.DRONE_FLIGHT_ROUTES_SQL, False),
+    "unfinished_zone_dispatch": (jobs.unfinished_zone_dispatch, missions.UNFINISHED_ZONE_DISPATCH_SQL, False),
 }
 
 
