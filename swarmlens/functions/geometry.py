@@ -6,16 +6,12 @@ it towards +x crosses the edges an odd number of times (even-odd rule), so
 self-crossing rings follow the same rule, repeated vertices add zero-length
 edges that change nothing, and rings without area contain nothing.
 
-Against an edge-array column (after a join) the test is one Spark SQL
-expression using the built-in higher-order functions `exists` and
-`aggregate`; against a literal polygon the edges are unrolled into plain
-comparisons with constants.
+The test reads a column of edges (after a join) in one Spark SQL expression
+that uses the built-in higher-order functions `exists` and `aggregate`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,10 +70,6 @@ def strictly_inside_edges(
     return F.expr(_inside_expr(_q(x), _q(y), _q(edges), *[_q(b) for b in box], _q(n_distinct)))
 
 
-def _double(v: float) -> str:
-    return f"CAST({float(v)!r} AS DOUBLE)"
-
-
 def strictly_inside_sql(px: str, py: str, vertices: str) -> str:
     """The same test as DuckDB SQL over a list-of-struct vertices expression."""
     edges = (
