@@ -53,8 +53,9 @@ def within_fence(events: DataFrame, fences: DataFrame, fence_id: int = 1) -> Dat
 
 def fence_event_counts(events: DataFrame, fences: DataFrame) -> DataFrame:
     """Events of each exact event_type strictly inside each fence; only non-zero counts."""
-    inside = inside_fences(events.select("event_type", "x", "y"), fences)
-    return inside.groupBy("fence_id", "event_type").agg(F.count("*").alias("events"))
+    # Events of a zone share its position, which is tested once.
+    places = events.groupBy("event_type", "x", "y").agg(F.count("*").alias("n"))
+    return inside_fences(places, fences).groupBy("fence_id", "event_type").agg(F.sum("n").alias("events"))
 
 
 def fence_dwell(events: DataFrame, fences: DataFrame) -> DataFrame:
