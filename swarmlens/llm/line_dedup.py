@@ -1,14 +1,15 @@
 """Remove lines that an earlier line repeats, word for word or but for one word.
 
 Exact repeats are found by a hash of the line's words. For near repeats, each
-distinct line of MIN_WORDS to MAX_WORDS words that shares its first or last half
-with another line lists its deletion neighbourhood: hashed keys of the line without each of its words. Two lines that differ in one
-replaced word share the key of that place; a line that has one word more than
-another shares the other's whole. Per key only the earliest line is looked up,
-so no pairs of a group are made, and its edit distance is then checked.
-
-One word more or less changes what a shorter line says. Longer lines are
-paragraphs: repeats of those with small changes are left to document-level search.
+distinct line of MIN_WORDS words or more that shares its first or last half with
+another line lists its deletion neighbourhood: hashed keys of the line without each
+of its words. Two lines that differ in one replaced word share the key of that place;
+a line that has one word more than another shares the other's whole. Per key only the
+earliest line is looked up, so no pairs of a group are made, and its edit distance is
+then checked.
+
+A line's hash is the exclusive or of its words' hashes, each with the word's place.
+So the keys of a long line come from running totals, not from a copy for each word.
 """
 
 from __future__ import annotations
@@ -19,24 +20,38 @@ from pyspark.sql import functions as F
 from swarmlens.llm.text import as_one, let, words
 from swarmlens.plans.storage import checkpointed
 
-#: Word counts of the lines that are also compared with one word edited.
+#: Fewest words of the lines that are also compared with one word edited.
 MIN_WORDS = 5
-MAX_WORDS = 24
+
+
+def _total(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
+
+
+def _running_totals(hashes: Column) -> Column:
+    """For each place, the exclusive or of all hashes up to it; the reach doubles with each step."""
+
+    def reach_further(totals: Column, step: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(totals, lambda t, i: t.bitwiseXOR(F.coalesce(F.get(totals, i - back), F.lit(0).cast("long"))))
+
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(hashes))) - 1), hashes, reach_further)
 
 
 def _neighbourhood(w: Column) -> Column:
     """Keys of a line's words: each word replaced (0), the whole line (1), each word left out (2)."""
+    key = lambda kind, *of: F.struct(F.lit(kind).alias("kind"), F.xxhash64(*of).alias("key"))
+    placed = F.transform(w, lambda x, i: F.xxhash64(i, x))
+    # Words after the one left out move up by one place.
+    moved = F.transform(w, lambda x, i: F.when(i > 0, F.xxhash64(i - 1, x)).otherwise(F.lit(0).cast("long")))
 
-    def without(i: Column) -> Column:
-        return F.concat(F.slice(w, F.lit(1), i), F.slice(w, i + 2, F.size(w)))
+    def keys(own: Column, up: Column) -> Column:
+        changes = F.transform(up, lambda h, i: h.bitwiseXOR(F.coalesce(F.get(own, i - 1), _total(up))))
+        cut = F.transform(_running_totals(changes), lambda h: key(2, F.lit(-1), F.size(own) - 1, h))
+        swapped = let(_total(own), lambda all_words: F.transform(own, lambda h, i: key(0, i, F.size(own), all_words.bitwiseXOR(h))))
+        return F.concat(swapped, F.array(key(1, F.lit(-1), F.size(own), _total(own))), cut)
 
-    places = F.sequence(F.lit(0), F.size(w) - 1)
-    key = lambda kind, *of: F.struct(F.lit(kind).alias("kind"), F.xxhash64(*of).alias("key"))
-    return F.concat(
-        F.transform(places, lambda i: key(0, i, F.size(w), without(i))),
-        F.array(key(1, F.lit(-1), w)),
-        F.transform(places, lambda i: key(2, F.lit(-1), without(i))),
-    )
+    return let(placed, lambda own: let(moved, lambda up: keys(own, up)))
 
 
 def _halves(w: Column) -> Column:
@@ -61,7 +76,7 @@ def within_one_word(a: Column, b: Column) -> Column:
     return (longer - shorter <= 1) & (same_start(a, b) + same_start(F.reverse(a), F.reverse(b)) >= longer - 1)
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_words: int = MAX_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to remove: doc_id, text_hash and line (from 0), each once.
 
     Earlier means a smaller doc_id (null first), then text_hash, then line. Rows with
@@ -71,18 +86,24 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_words: int =
     split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     found = split.select(place.alias("place"), words(F.col("content")).alias("words")).where(F.size("words") > 0)
     # Two hashes: one of 64 bits would mix up a few lines among hundreds of billions.
-    short = F.when(F.size("words").between(min_words, max_words), F.array_join("words", " "))
-    lines = checkpointed(found.select("place", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), short.alias("short")))
+    halves = F.when(F.size("words") >= min_words, let(F.col("words"), _halves))
+    lines = checkpointed(found.select("place", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"), halves.alias("halves")))
     first = lines.groupBy("h1", "h2").agg(F.min("place").alias("first"))
     marked = lines.select("place", "h1", "h2").join(first, ["h1", "h2"])
     exact = marked.where("place > first").select("place")
 
-    distinct = checkpointed(lines.where("short is not null").groupBy("short").agg(F.min("place").alias("place")).select("place", F.split("short", " ").alias("words")))
     # Most lines share neither half with another line, and need no neighbourhood.
-    halves = distinct.select(F.xxhash64("place").alias("id"), F.explode(let(F.col("words"), _halves)).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("half")
-    likely = halves.join(shared, "half").select("id").distinct()
-    candidates = checkpointed(distinct.join(likely, F.xxhash64("place") == F.col("id"), "leftsemi"))
+    distinct = lines.where("halves is not null").groupBy("h1", "h2").agg(F.min(F.struct("place", "halves")).alias("least"))
+    halves = distinct.select("least.place", F.explode("least.halves").alias("half"))
+    ids = halves.select("half", F.xxhash64("place").alias("id"))
+    shared = ids.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("half")
+    likely = halves.join(shared, "half").select("place.*").distinct()
+    # Only now are these lines' words read again; until here hashes stand for them.
+    wanted = checkpointed(likely.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list("line").alias("wanted")))
+    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")))
+    picked = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get(x, i).alias("content"))))
+    again = texts.select("doc_id", F.col("hash").alias("text_hash"), F.explode(picked).alias("x")).select("doc_id", "text_hash", "x.*")
+    candidates = checkpointed(again.select(place.alias("place"), words(F.col("content")).alias("words")).dropDuplicates(["place"]))
     keys = candidates.select("place", F.explode(let(F.col("words"), _neighbourhood)).alias("k")).select("place", "k.*")
     of_kind = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("place")))
     earliest = keys.groupBy("key").agg(of_kind(0).alias("swapped"), of_kind(1).alias("whole"), of_kind(2).alias("cut"))
@@ -95,12 +116,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_words: int =
     return exact.union(near).distinct().select("place.*")
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, max_words: int = MAX_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every document: doc (the row of `docs`, its text without the repeated lines), n_lines, n_removed.
 
     Null and empty texts stay as they are. A text may lose all its lines and is then empty.
     """
-    gone = repeated_lines(docs, min_words, max_words).groupBy("doc_id", "text_hash").agg(F.collect_list("line").alias("gone"))
+    gone = repeated_lines(docs, min_words).groupBy("doc_id", "text_hash").agg(F.collect_list("line").alias("gone"))
     gone = gone.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "gone")
     rows = docs.select(as_one(docs)).join(gone, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("doc.text") == F.col("hash")), "left")
     lines = F.split("doc.text", "\n")

@@ -81,6 +81,23 @@ def test_line_dedup(docs, rows, empty):
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_long_lines_that_differ_in_one_word_are_repeats(spark):
+    lines, gone = [], set()
+    for n in (24, 25, 26, 64, 65, 301):
+        for at in (0, n // 2, n - 1):
+            line = text_of(1000 * n + at, n).split()
+            edits = [line[:at] + ["other"] + line[at + 1 :], line[:at] + line[at + 1 :], line[:at] + ["more"] + line[at:]]
+            far = ["two", *line[1:-1], "edits"]
+            gone |= {len(lines) + k for k in (1, 2, 3)}
+            lines += [" ".join(x) for x in (line, *edits, far)]
+    docs = spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "doc_id long, text string")
+    near = lambda a, b: abs(len(a) - len(b)) < 2 and any(a[:i] + a[i + 1 :] in (b, b[:i] + b[i + 1 :]) or b[:i] + b[i + 1 :] == a for i in range(max(len(a), len(b))))
+    split = [x.split() for x in lines]
+    expected = {j for j, b in enumerate(split) if any(near(a, b) for a in split[:j])}
+    assert expected >= gone
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == expected
+
+
 def test_source_mix(docs, rows, empty):
     mixed = source_mix.mix_sources(docs).collect()
     assert len(mixed) == len(rows)
