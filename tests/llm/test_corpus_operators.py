@@ -70,6 +70,18 @@ def test_quality_statistics(docs, rows, empty):
     assert quality_rules.quality_rules(empty, trusted).count() == 0
 
 
+def test_buckets_grow_with_the_corpus(docs, monkeypatch):
+    trusted = docs.where("doc_id < 20").select("doc_id")
+    likeness = lambda: sorted((r.doc.doc_id or -1, r.doc.text or "", r.likeness) for r in quality_rules.quality_rules(docs, trusted).collect())
+    assert quality_rules.block_count(docs) == 1
+    one = likeness()
+    monkeypatch.setattr(quality_rules, "BLOCK_HOLDS", 10_000)
+    assert quality_rules.block_count(docs) == 7
+    # So few different words and pairs hardly ever share a bucket, whatever the number of blocks.
+    assert [x[2] for x in likeness()] == pytest.approx([x[2] for x in one], abs=0.02)
+    assert any(abs(x[2]) > 0.01 for x in one)
+
+
 def test_line_dedup(docs, rows, empty):
     left = {(r.doc.doc_id, r.n_lines): r.doc.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert left[(43, 2)] == ""
