@@ -8,7 +8,9 @@ cells frees more, until all are recovered. With too many differences that gets
 stuck, and the comparison is tried again with eight sketches, each for an eighth
 of the digests, until all differences are known.
 
-A paragraph is a line with a word in it; a document has each once.
+A paragraph is a sentence or a line without a sentence end, if it has a word in it; a
+document has each once. Long ones are cut further, after words that their own hashes
+pick. So an edit changes the paragraphs around it only, however long the line is.
 """
 
 from __future__ import annotations
@@ -23,12 +25,31 @@ CELLS = 48
 _PART = CELLS // 3
 _TURNS = 10
 _SPLIT_BITS = 3
+#: Characters of a sentence that is cut further, and words between two cuts on average.
+_LONG = 400
+_CUT_WORDS = 16
+_ENDS = "\n|(?<=[.!?])(?=[ \t])|(?<=[\u3002\uff01\uff1f])"
+
+
+def _cut(sentence: Column) -> Column:
+    """The sentence in parts; a part ends after each word whose hash is a multiple of _CUT_WORDS."""
+
+    def parts(w: Column, starts: Column) -> Column:
+        return F.transform(starts, lambda at, k: F.array_join(F.slice(w, at + 1, F.coalesce(F.get(starts, k + 1), F.size(w)) - at), " "))
+
+    def starts(w: Column) -> Column:
+        new = lambda x, i: F.when((i == 0) | (F.xxhash64(F.get(w, i - 1)) % _CUT_WORDS == 0), i)
+        return F.filter(F.transform(w, new), lambda i: i.isNotNull())
+
+    return let(F.split(sentence, " "), lambda w: let(starts(w), lambda s: parts(w, s)))
 
 
 def digests(text: Column) -> Column:
     """Distinct 64-bit digests of the text's paragraphs; none for a null text."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    return F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
+    sentences = F.split(F.coalesce(text, F.lit("")), _ENDS)
+    parts = F.flatten(F.transform(sentences, lambda x: F.when(F.length(x) > _LONG, _cut(x)).otherwise(F.array(x))))
+    found = F.filter(parts, lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
+    return F.array_distinct(F.transform(found, lambda x: F.xxhash64(x)))
 
 
 def _toggled(cells: Column, keys: Column) -> Column:

@@ -231,6 +231,17 @@ def test_sketches_recover_all_differences(spark):
         assert (found[number].fingerprint == found[number].other_fingerprint) == (x == y)
 
 
+def test_half_edited_long_lines_stay_alike(spark):
+    sentences = [text_of(k, 9) + "." for k in range(120)]
+    plain = text_of(7, 1200)
+    pairs = [(0, " ".join(sentences[:60]), " ".join(sentences[:30] + sentences[60:90])), (1, plain, plain[:3000] + text_of(8, 600)), (2, " ".join(sentences[:60]), " ".join(sentences[60:]))]
+    docs = spark.createDataFrame(pairs, "number long, text string, other string")
+    near = {r.number: r.near_other for r in paragraph_sketch.compare_versions(docs, ["other"], [docs.number]).collect()}
+    assert near[0] == pytest.approx(1 / 3, abs=0.02)
+    assert near[1] > 0.2
+    assert near[2] == 0
+
+
 def test_classifier_tells_held_out_texts(spark):
     good = [(k, text_of(k, 60), 1) for k in range(80)]
     bad = [(k + 100, text_of(k, 60).replace(" ", "!! ").upper(), 0) for k in range(80)]
