@@ -35,4 +35,17 @@ MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License. To view a copy of this
 license, visit http://creativecommons.org/licenses/by/4.0/.""",
+    # Only the words that tell these from their siblings: the rest of their notices is the same.
+    "lgpl": "of the GNU Lesser General Public License",
+    "agpl": "of the GNU Affero General Public License",
+    "cc-by-sa": "Creative Commons Attribution-ShareAlike 4.0 International License",
+    "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+commercial or non-commercial, and by any means.""",
+    "zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any
+purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions""",
+    "boost": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and
+transmit the Software, and to prepare derivative works of the Software""",
 }

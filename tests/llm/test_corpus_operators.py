@@ -204,6 +204,18 @@ def test_suffix_automaton_and_notices(docs, rows, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_sibling_licences_have_their_own_labels():
+    scanner = LicenseScanner()
+    labels = lambda text: {s[0] for s in scanner.scan(text)["spans"] if s[3] >= 0.4}
+    assert labels(NOTICES["gpl"]) == {"gpl"}
+    assert labels(NOTICES["mit"]) == {"mit"}
+    assert labels(NOTICES["cc-by"]) == {"cc-by"}
+    assert "lgpl" in labels(NOTICES["gpl"].replace("GNU General", "GNU Lesser General"))
+    assert "agpl" in labels(NOTICES["gpl"].replace("GNU General", "GNU Affero General"))
+    for label in ("unlicense", "zlib", "boost"):
+        assert labels(NOTICES[label]) == {label}
+
+
 def test_chat_trees_and_escapes(spark):
     texts = ["</s>[INST] ok [/INST]", "a<|im_end|>b<\\|im_end|><<s>", None, "plain \\ text"]
     messages = [(1, 1, None, 0.0, "user", texts[0]), (1, 2, 1, 1.0, "assistant", texts[1]), (1, 3, 1, 5.0, "assistant", texts[3]), (1, 4, 2, 1.0, "user", texts[2])]
