@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.llm import license_scan, line_dedup, packing, quality_classifier, simhash, token_store
+from swarmlens.llm import license_scan, line_dedup, packing, quality_classifier, simhash, token_counts, token_store
 from swarmlens.llm import quality_rules as rules
 from swarmlens.llm import source_mix as mix
 from swarmlens.sources.tables import table_path
@@ -91,3 +91,11 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         joined(F.concat("names.label", "notices.label")).alias("labels"),
         F.when(named, 1.0).otherwise(F.least(F.coalesce(F.array_max("notices.share"), F.lit(0.0)), F.lit(1.0))).alias("score"),
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens by the 32k piece vocabulary, and whether they exceed a context of 4096."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), token_counts.token_counts(spark, F.col("text"), model).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
