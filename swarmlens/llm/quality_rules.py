@@ -1,11 +1,14 @@
 """Quality rules: plain text statistics, and likeness to text that is trusted.
 
-Each document's words and word pairs are hashed into buckets, whose number
-grows with the corpus, so that they stay equally full. Bucket counts over the whole corpus and over its trusted documents
-give two multinomial distributions; a document's score is the mean, over its
-words and pairs, of log(trusted / corpus). Text of a kind that the trusted
-documents lack scores below zero. Documents pass by fixed thresholds, so a
-verdict depends on nothing but the document and the two distributions.
+Each document's words and word pairs are hashed into buckets. Bucket counts over the
+whole corpus and over its trusted documents give two multinomial distributions; a
+document's score is the mean, over its words and pairs, of log(trusted / corpus). Text of
+a kind that the trusted documents lack scores below zero. Documents pass by fixed
+thresholds, so a verdict depends on nothing but the document and the two distributions.
+
+Texts are read where they lie, once to count and once to score: only counts and, in one
+array, the buckets' weights move. Buckets grow with the cube root of the corpus, so the
+array stays small: 1 MB for 1 GB of text, some 60 MB for 100 TB.
 """
 
 from __future__ import annotations
@@ -18,9 +21,12 @@ from pyspark.sql import functions as F
 from swarmlens.plans.storage import checkpointed
 from swarmlens.llm.text import as_one, let, words
 
-#: Buckets come in blocks of this size, one for each so many words and word pairs of the corpus.
+#: Buckets come in blocks of this size. One block is enough for so many words and word
+#: pairs of the corpus, and the blocks' number grows with the cube root of the pairs' number.
 BLOCK = 1 << 16
 BLOCK_HOLDS = 1 << 23
+#: Most trusted ids that are copied to all executors (8 bytes each); beyond, texts and ids are shuffled to meet.
+COPIED_IDS = 4_000_000
 #: Words that each bucket is taken to hold beforehand, as trusted as the whole corpus is.
 PRIOR = 100.0
 #: Least mean log-likelihood ratio of a document that is kept.
@@ -30,9 +36,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 #: Weights are whole multiples of 1 / _UNIT, so that their sums don't depend on the order.
-_UNIT = 1 << 32
-#: Groups that weights are joined in, at least; with few blocks, each has several copies.
-_GROUPS = 64
+_UNIT = 1 << 20
 _WINDOW = 5
 _FEW = 32
 _SYMBOLS = "#*$%&|<>"
@@ -41,7 +45,7 @@ _SYMBOLS = "#*$%&|<>"
 def block_count(docs: DataFrame) -> int:
     """Blocks of buckets for the words and word pairs of `docs`."""
     n_words = docs.agg(F.sum(F.size(words(F.col("text"))))).first()[0] or 0
-    return max(1, math.ceil(2 * n_words / BLOCK_HOLDS))
+    return max(1, math.ceil(math.cbrt(2 * n_words / BLOCK_HOLDS)))
 
 
 def buckets(found: Column, blocks: int) -> Column:
@@ -51,22 +55,6 @@ def buckets(found: Column, blocks: int) -> Column:
     return F.concat(F.transform(found, lambda w: number(w)), two)
 
 
-def _by_block(found: Column) -> Column:
-    """Bucket numbers as one (block, places) for each block; places count from -BLOCK / 2 to fit two bytes."""
-    block = lambda b: F.floor(b / BLOCK).cast("int")
-
-    def pieces(ordered: Column, starts: Column) -> Column:
-        place = lambda b: (b % BLOCK - BLOCK // 2).cast("short")
-        own = lambda at, k: F.slice(ordered, at + 1, F.coalesce(F.get(starts, k + 1), F.size(ordered)) - at)
-        return F.transform(starts, lambda at, k: F.struct(block(F.get(ordered, at)).alias("block"), F.transform(own(at, k), place).alias("places")))
-
-    def starts(ordered: Column) -> Column:
-        new = lambda b, i: F.when((i == 0) | (block(b) != block(F.get(ordered, i - 1))), i)
-        return F.filter(F.transform(ordered, new), lambda i: i.isNotNull())
-
-    return let(F.sort_array(found), lambda o: let(starts(o), lambda s: pieces(o, s)))
-
-
 def repeated_words(found: Column) -> Column:
     """How many of the words lie in a five-word window that occurs twice or more among them."""
 
@@ -100,40 +88,36 @@ def repeated_lines(text: Column) -> Column:
 
 
 def likeness_weights(docs: DataFrame, trusted: DataFrame, blocks: int) -> DataFrame:
-    """For each block, `weights`: for each of its buckets, log(its share in trusted text / its share in all text).
+    """One row with `weights`: for each block, each bucket's log(its share in trusted text / its share in all text).
 
     `docs` has doc_id and text, `trusted` the doc_id of trusted documents. Rare
     buckets have weights near 0 (see PRIOR); without trusted documents all are 0.
     Weights are counted in units of 1 / _UNIT.
     """
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-    # Each text moves once at any size of the trusted table; without the hint, a small one is copied to all.
-    marked = docs.select("doc_id", "text").join(ids.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted_id"), "left")
+    few = ids.count() <= COPIED_IDS
+    marked = docs.select("doc_id", "text").join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col("trusted_id"), "left")
     found = marked.select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode(let(words(F.col("text")), lambda w: buckets(w, blocks))).alias("bucket"))
     counts = checkpointed(found.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("trusted").alias("t")))
     all_n, all_t = counts.agg(F.sum("n"), F.sum("t")).first()
     expected = (all_t or 0) / (all_n or 1)
     weight = F.log((F.col("t") + PRIOR * expected) / ((F.col("n") + PRIOR) * expected)) if expected else F.lit(0.0)
     every = docs.sparkSession.range(blocks * BLOCK).withColumnRenamed("id", "bucket")
-    filled = every.join(counts, "bucket", "left").select("bucket", F.coalesce(F.round(weight * _UNIT).cast("long"), F.lit(0).cast("long")).alias("weight"))
-    ordered = F.array_sort(F.collect_list(F.struct("bucket", "weight")))
-    return filled.groupBy(F.floor(F.col("bucket") / BLOCK).cast("int").alias("block")).agg(F.transform(ordered, lambda x: x["weight"]).alias("weights"))
+    filled = every.join(counts, "bucket", "left").select("bucket", F.coalesce(F.round(weight * _UNIT).cast("int"), F.lit(0)).alias("weight"))
+    in_order = lambda key, value: F.transform(F.array_sort(F.collect_list(F.struct(key, value))), lambda x: x[value])
+    by_block = filled.groupBy(F.floor(F.col("bucket") / BLOCK).alias("block")).agg(in_order("bucket", "weight").alias("weights"))
+    return by_block.agg(in_order("block", "weights").alias("weights"))
 
 
-def _likeness(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The mean weight of each document's words and pairs, by the two hashes of _keys."""
-    blocks = block_count(docs)
-    copies = math.ceil(_GROUPS / blocks)
-    weights = checkpointed(likeness_weights(docs, trusted, blocks)).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    pieces = docs.select(*_keys(F.col("doc_id"), F.col("text")), F.explode(let(words(F.col("text")), lambda w: _by_block(buckets(w, blocks)))).alias("piece"))
-    pieces = pieces.select("key1", "key2", "piece.*", F.pmod("key1", F.lit(copies)).cast("int").alias("copy"))
-    total = let(F.col("weights"), lambda w: F.aggregate("places", F.lit(0).cast("long"), lambda total, p: total + F.get(w, p.cast("int") + BLOCK // 2)))
-    sums = pieces.join(weights, ["block", "copy"]).select("key1", "key2", total.alias("total"), F.size("places").alias("n"))
-    return sums.groupBy("key1", "key2").agg((F.sum("total") / F.sum("n") / _UNIT).alias("likeness"))
+def likeness(found: Column, weights: Column, blocks: int) -> Column:
+    """The mean weight of an array of words and their pairs; 0 without words."""
 
+    def mean(own: Column, by_block: Column) -> Column:
+        weight = lambda b: F.get(F.get(by_block, F.floor(b / BLOCK).cast("int")), (b % BLOCK).cast("int"))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda total, b: total + weight(b)) / F.size(own) / _UNIT
 
-def _keys(doc_id: Column, text: Column) -> list[Column]:
-    return [F.xxhash64(F.lit(k), doc_id, text).alias(f"key{k}") for k in (1, 2)]
+    value = let(weights, lambda by_block: let(buckets(found, blocks), lambda own: mean(own, by_block)))
+    return F.when(F.size(found) == 0, 0.0).otherwise(value)
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -144,23 +128,26 @@ def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     words and fail. Equal texts get equal verdicts; repeated rows each get a row.
     """
     text = F.coalesce(F.col("doc.text"), F.lit(""))
+    blocks = block_count(docs)
+    weights = checkpointed(likeness_weights(docs, trusted, blocks)).scalar()
 
     def statistics(w: Column) -> Column:
         return F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_words(w).alias("n_repeat_words"),
+            likeness(w, F.col("weights"), blocks).alias("likeness"),
         )
 
     def judged(found: Column) -> Column:
         failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-        return F.struct(failed.alias("base_failed"), (~failed & (F.col("likeness") >= MIN_LIKENESS)).alias("kept"))
+        return F.struct(failed.alias("base_failed"), (~failed & (found["likeness"] >= MIN_LIKENESS)).alias("kept"))
 
     symbols = F.when(text.rlike(f"[{_SYMBOLS}]"), F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).otherwise(0)
-    rows = docs.select(as_one(docs)).select("doc", *_keys(F.col("doc.doc_id"), F.col("doc.text")), let(words(text), statistics).alias("found"), symbols.cast("long").alias("n_symbols"), repeated_lines(text).alias("n_dup_lines"))
-    scored = rows.join(_likeness(docs, trusted), ["key1", "key2"], "left").withColumn("likeness", F.coalesce("likeness", F.lit(0.0)))
-    verdict = scored.withColumn("verdict", judged(F.col("found")))
-    return verdict.select("doc", "found.n_words", "found.word_chars", "n_symbols", "n_dup_lines", "found.n_repeat_words", "likeness", "verdict.base_failed", "verdict.kept")
+    # The column `weights` is named once, so it is read from the subquery's result and never copied into a row.
+    rows = docs.select(as_one(docs), weights.alias("weights")).select("doc", let(words(text), statistics).alias("found"), symbols.cast("long").alias("n_symbols"), repeated_lines(text).alias("n_dup_lines"))
+    verdict = rows.withColumn("verdict", let(F.col("found"), judged))
+    return verdict.select("doc", "found.n_words", "found.word_chars", "n_symbols", "n_dup_lines", "found.n_repeat_words", "found.likeness", "verdict.base_failed", "verdict.kept")
 
 
 def kept_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
