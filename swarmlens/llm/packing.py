@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from swarmlens.llm.token_ids import encoder_of, shared_model
+from swarmlens.llm.token_ids import REMEMBERED_WORDS, encoder_of, shared_model
 
 SEQUENCE_TOKENS = 2048
 #: Sequences that a task keeps open; more waste less room and hold more memory.
@@ -62,8 +62,8 @@ class OpenSequences:
         return sequence
 
 
-def _pack(batches: Iterator[pa.RecordBatch], model, room: int, most: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    encoder, bins = encoder_of(model), OpenSequences(room, most)
+def _pack(batches: Iterator[pa.RecordBatch], model, room: int, most: int, with_ids: bool, remembered: int) -> Iterator[pa.RecordBatch]:
+    encoder, bins = encoder_of(model, remembered), OpenSequences(room, most)
     first = TaskContext.get().partitionId() << 40
     end, size = END_ID.to_bytes(4, "little"), 4 * room
     names = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * with_ids
@@ -80,14 +80,15 @@ def _pack(batches: Iterator[pa.RecordBatch], model, room: int, most: int, with_i
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=False)], names)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS, most: int = OPEN_SEQUENCES, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS, most: int = OPEN_SEQUENCES, with_ids: bool = True, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """One row for each piece of each document: where it stands, and its token ids.
 
     A document is its text's ids and an end id; only one longer than a sequence is
     cut, into full pieces and a rest. Null and empty texts are their end id alone.
     Repeated rows are packed each. `tokenizer` is the path of a tokenizers JSON file.
-    `ids` (little-endian unsigned 32-bit) is left out unless `with_ids`.
+    `ids` (little-endian unsigned 32-bit) is left out unless `with_ids`. Python workers keep
+    the ids of `remembered` words for later tasks; fewer take less memory and more time.
     """
     rows = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    work = partial(_pack, model=shared_model(docs.sparkSession, tokenizer), room=room, most=most, with_ids=with_ids)
+    work = partial(_pack, model=shared_model(docs.sparkSession, tokenizer), room=room, most=most, with_ids=with_ids, remembered=remembered)
     return rows.mapInArrow(work, PIECES + ", ids binary" * with_ids)

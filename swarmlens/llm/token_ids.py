@@ -87,15 +87,15 @@ def shared_model(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(model)
 
 
-_encoders: dict[int, WordEncoder] = {}
+_encoders: dict[tuple[int, int], WordEncoder] = {}
 
 
-def encoder_of(shared) -> WordEncoder:
+def encoder_of(shared, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
     """This Python worker's encoder for a shared model; tasks that follow reuse its memory."""
     if shared.value is None:
         raise ValueError("no tokenizer model was shared")
-    key = hash(shared.value)
+    key = hash(shared.value), remembered
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = WordEncoder(shared.value)
+        _encoders[key] = WordEncoder(shared.value, remembered)
     return _encoders[key]
