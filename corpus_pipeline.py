@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from swarmlens.llm import jobs, line_dedup, packing, quality_rules, simhash, source_mix
 from swarmlens.plans.storage import storage_root
 
+#: Words whose ids a Python worker keeps after packing: other stages need the memory too.
+REMEMBERED_WORDS = 250_000
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, against those that people marked as good."""
@@ -39,7 +41,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of a fixed length."""
-    return packing.pack_documents(docs, jobs.default_tokenizer())
+    return packing.pack_documents(docs, jobs.default_tokenizer(), remembered=REMEMBERED_WORDS)
 
 
 STAGES = [
