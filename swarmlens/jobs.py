@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swarmlens.operators import approx, classifier, drones, enrich, geofence, missions, panels, sampling, zones
-from swarmlens.plans import batch, clean_events, dashboard, ingest
+from swarmlens.plans import batch, clean_events, dashboard, ingest, run_history, training_set
 from swarmlens.plans.storage import dataset_root
 from swarmlens.schema import EVENT_COLUMNS
 from swarmlens.sources import csv_files, landed, tables
@@ -265,6 +265,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh_dashboard(spark, _events(spark, data_dir), _root(spark, data_dir))
 
 
+def dashboard_panel_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.file_panel_check(tables.landed_files(spark, data_dir))
+
+
+def batch_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_history.store_run_history(spark, tables.landed_files(spark, data_dir), _root(spark, data_dir))
+
+
 # --- event classifier -----------------------------------------------------------------
 
 
@@ -280,6 +288,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.split(enrich.complete_rows(_events(spark, data_dir)))
 
 
+def event_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    new = landed.parse_landed(tables.landed_files(spark, data_dir)).select(*EVENT_COLUMNS)
+    return training_set.store_training_set(spark, _events(spark, data_dir).select(*EVENT_COLUMNS).union(new), _root(spark, data_dir))
+
+
 def event_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.EventClassifier(_events(spark, data_dir)).accuracy()
 

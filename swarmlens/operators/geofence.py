@@ -1,45 +1,77 @@
 """Geofence filters and per-fence event counts.
 
-Fences are exploded into the coarse grid cells that their bounding boxes touch,
-events are keyed by their cell, and only events and fences that share a cell are
-tested. Cells are sized after the largest fence, so none covers more than
-(GRID_STEPS + 1) squared of them.
+Each fence is covered with square cells of a size of its own, a power of two, so
+that a small fence beside a huge one does not share its cells. Events are keyed by their cell
+of every size in use, and meet only the fences of these cells. A cell without an edge of
+the fence lies wholly inside or outside: outside ones are left out, and events in inside
+ones need no polygon test.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.functions.columns import is_present
 from swarmlens.functions.geometry import bounding_box, polygon_edges, strictly_inside_edges, strictly_inside_sql
+from swarmlens.plans.storage import checkpointed
 from swarmlens.schema import EVENT_COLUMNS
 
-# Grid cells along the longer side of the largest fence.
-GRID_STEPS = 16
+# Most cells along the longer side of a fence, but for one.
+GRID_STEPS = 32
 
+_BOX = ("_xl", "_xh", "_yl", "_yh")
 
-def inside_fences(points: DataFrame, fences: DataFrame) -> DataFrame:
-    """Every row of `points` (with x and y) once for each fence that it lies strictly inside, with its fence_id."""
+
+def _touches(edge: Column, size: Column) -> Column:
+    """Whether an edge comes near the cell (_cx, _cy): no line parallel to an axis or to the edge parts them."""
+    # The cell is taken a little larger than it is, so that rounding never hides an edge.
+    low = lambda c: (F.col(c) - 1 / 1024) * size
+    high = lambda c: (F.col(c) + 1 + 1 / 1024) * size
+    a, b = edge["a"], edge["b"]
+    near = lambda axis, c: (F.greatest(a[axis], b[axis]) >= low(c)) & (F.least(a[axis], b[axis]) <= high(c))
+    side = lambda x, y: (b["x"] - a["x"]) * (y - a["y"]) - (b["y"] - a["y"]) * (x - a["x"])
+    sides = [side(x, y) for x in (low("_cx"), high("_cx")) for y in (low("_cy"), high("_cy"))]
+    return near("x", "_cx") & near("y", "_cy") & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
+
+
+def fence_cells(fences: DataFrame) -> DataFrame:
+    """The cells that each fence covers or touches: fence_id, _level (the cell's size is 2 to its power), _cx, _cy, _whole.
+
+    For cells that are not wholly inside, the columns of the polygon test are set too. Fences with
+    fewer than three different corners, or with one that is null or not finite, have no cells.
+    """
     x_lo, x_hi, y_lo, y_hi = bounding_box(F.col("vertices"))
-    areas = fences.where(F.size("vertices") >= 3)
-    longest = areas.agg(F.max(F.greatest(x_hi - x_lo, y_hi - y_lo))).first()[0]
-    cell = F.lit((longest or 1.0) / GRID_STEPS)
-    steps = lambda lo, hi: F.explode(F.sequence(F.floor(lo / cell), F.floor(hi / cell)))
-    boxes = areas.select(
+    finite = lambda c: c.isNotNull() & (F.abs(c) < float("inf"))
+    usable = F.forall("vertices", lambda v: v.isNotNull() & finite(v["x"]) & finite(v["y"])) & (F.size(F.array_distinct("vertices")) >= 3)
+    boxes = fences.where(usable).select(
         "fence_id",
         polygon_edges(F.col("vertices")).alias("_edges"),
-        x_lo.alias("_xl"),
-        x_hi.alias("_xh"),
-        y_lo.alias("_yl"),
-        y_hi.alias("_yh"),
+        *[value.alias(name) for value, name in zip((x_lo, x_hi, y_lo, y_hi), _BOX, strict=True)],
         F.size(F.array_distinct("vertices")).alias("_nv"),
     )
-    cells = boxes.withColumn("_cx", steps(F.col("_xl"), F.col("_xh"))).withColumn("_cy", steps(F.col("_yl"), F.col("_yh")))
+    # Cells far smaller than the coordinates themselves would be lost in rounding.
+    side = F.greatest((F.col("_xh") - F.col("_xl")) / GRID_STEPS, (F.col("_yh") - F.col("_yl")) / GRID_STEPS, *[F.abs(c) / (1 << 30) for c in _BOX])
+    size = F.pow(F.lit(2.0), F.col("_level"))
+    steps = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / size), F.floor(F.col(high) / size)))
+    cells = boxes.withColumn("_level", F.ceil(F.log2(side)).cast("int")).withColumn("_cx", steps("_xl", "_xh")).withColumn("_cy", steps("_yl", "_yh"))
+    cells = cells.withColumns({"_crossed": F.exists("_edges", lambda e: _touches(e, size)), "_mx": (F.col("_cx") + 0.5) * size, "_my": (F.col("_cy") + 0.5) * size})
+    whole = ~F.col("_crossed") & strictly_inside_edges("_mx", "_my", "_edges", _BOX, "_nv")
+    of_test = [F.when(F.col("_crossed"), F.col(c)).alias(c) for c in ("_edges", *_BOX, "_nv")]
+    return cells.withColumn("_whole", whole).where("_crossed or _whole").select("fence_id", "_level", "_cx", "_cy", "_whole", *of_test)
+
+
+def inside_fences(points: DataFrame, fences: DataFrame) -> DataFrame:
+    """Every row of `points` (with x and y) once for each fence that it lies strictly inside, with its fence_id."""
+    cells = checkpointed(fence_cells(fences))
+    # Sizes are powers of two, so there are few even among many fences.
+    levels = sorted(r[0] for r in cells.select("_level").distinct().collect())
     located = points.where(is_present("x", double=True) & is_present("y", double=True))
-    keyed = located.withColumns({"_cx": F.floor(F.col("x") / cell), "_cy": F.floor(F.col("y") / cell)})
-    inside = strictly_inside_edges("x", "y", "_edges", ("_xl", "_xh", "_yl", "_yh"), "_nv")
-    return keyed.join(cells, ["_cx", "_cy"]).where(inside).select(*points.columns, "fence_id")
+    place = lambda axis, level: F.floor(F.col(axis) / 2.0**level)
+    keys = [F.struct(F.lit(level).alias("_level"), place("x", level).alias("_cx"), place("y", level).alias("_cy")) for level in levels or [0]]
+    keyed = located.withColumn("_cell", keys[0] if len(keys) == 1 else F.explode(F.array(*keys))).select(*points.columns, "_cell.*")
+    inside = F.col("_whole") | strictly_inside_edges("x", "y", "_edges", _BOX, "_nv")
+    return keyed.join(cells, ["_level", "_cx", "_cy"]).where(inside).select(*points.columns, "fence_id")
 
 
 def within_fence(events: DataFrame, fences: DataFrame, fence_id: int = 1) -> DataFrame:

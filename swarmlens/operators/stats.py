@@ -2,21 +2,18 @@
 
 Quantiles are exact, by linear interpolation between sorted values at position
 p * (n - 1). Values are first reduced to (group, value, count) rows with
-map-side combining. If the largest group then has at most
-`MAX_DISTINCT_PER_TASK` distinct values, Spark's `percentile` aggregate
-finishes the job; its final state per group is a map of those distinct values
-held by one task, and the check bounds it. Beyond the bound the ranks are
-found without gathering a group: approximate quantile edges cut each group's
-distinct values into buckets of similar size, bucket totals give each
-bucket's rank offset, a running count inside each bucket gives every value's
-rank range, and only the few values at the wanted ranks are picked out.
+map-side combining. The values at the wanted positions are then found by radix
+selection, without a sort: counts per `STEPS` even steps of a range of values tell
+in which step a position falls, that step becomes the next range, and so on until
+each range holds one value. A group of any size is so read a few times, and
+no task holds more of it than its counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swarmlens.plans.storage import checkpointed
@@ -24,8 +21,8 @@ from swarmlens.plans.storage import checkpointed
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q1", "median", "q3")
 
-# Largest number of distinct values per group that one task may hold.
-MAX_DISTINCT_PER_TASK = 1_000_000
+# Steps that a range of values is divided into at a time.
+STEPS = 4096
 
 
 def value_counts(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -37,91 +34,54 @@ def value_counts(values: DataFrame, keys: Sequence[str], value: str) -> DataFram
     )
 
 
-def exact_quantiles(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    max_distinct: int = MAX_DISTINCT_PER_TASK,
-) -> DataFrame:
-    """keys plus one column per name: exact quantiles of `value` from `value_counts` rows."""
+def values_at_ranks(counts: DataFrame, keys: Sequence[str], value: str, ranks: DataFrame) -> DataFrame:
+    """keys, _rank and _v: the value at each wanted rank of a group, from `value_counts` rows.
+
+    `ranks` has per group _ranks (an array, counted from 0 in ascending order of the values), _lo and _hi
+    (its least and largest value).
+    """
     keys = list(keys)
-    sizes = counts.groupBy(*keys).agg(F.count("*").alias("_d")) if keys else counts.agg(F.count("*").alias("_d"))
-    largest = sizes.agg(F.max("_d")).first()[0] or 0
-    if largest <= max_distinct:
-        qs = F.percentile(F.col(value), list(probs), F.col("_c")).alias("_q")
-        grouped = counts.groupBy(*keys).agg(qs) if keys else counts.agg(qs)
-        return grouped.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    return _ranked_quantiles(counts, keys, value, probs, names)
-
-
-def _ranked_quantiles(
-    counts: DataFrame, keys: list[str], value: str, probs: Sequence[float], names: Sequence[str]
-) -> DataFrame:
-    spark = counts.sparkSession
-    buckets = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    v = F.col(value)
-    # Approximate edges split each group's distinct values into buckets of similar size;
-    # a value's bucket is the number of edges below it, so it is fixed by the value alone.
-    edges = F.percentile_approx(v, [i / buckets for i in range(1, buckets)], 10_000)
-    if keys:
-        with_edges = counts.join(counts.groupBy(*keys).agg(edges.alias("_edges")), keys)
-    else:
-        with_edges = counts.withColumn("_edges", counts.agg(edges).scalar())
-    bucketed = with_edges.withColumn(
-        "_b", F.aggregate("_edges", F.lit(0), lambda acc, e: acc + F.when(e < v, 1).otherwise(0))
-    ).drop("_edges")
-    # Rows before each bucket of a group come from a table of buckets x groups.
-    totals = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bt"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        "_b",
-        F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"),
-        F.sum("_bt").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-    local = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        bucketed.withColumn("_cum", F.sum("_c").over(local))
-        .join(offsets, [*keys, "_b"])
-        .withColumn("_end", F.col("_off") + F.col("_cum") - 1)
-        .withColumn("_start", F.col("_end") - F.col("_c") + 1)
-    )
-    picked = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.floor(pos)
-        hi = F.least(lo + 1, F.col("_n") - 1)
-        frac = pos - lo
-        for side, rank in (("lo", lo), ("hi", hi)):
-            picked.append(
-                ranked.where((F.col("_start") <= rank) & (rank <= F.col("_end"))).select(
-                    *keys, F.lit(i).alias("_i"), F.lit(side).alias("_side"), v.alias("_v"), frac.alias("_f")
-                )
-            )
-    rows = picked[0]
-    for df in picked[1:]:
-        rows = rows.unionByName(df)
-    picks = [
-        F.max(F.when((F.col("_i") == i) & (F.col("_side") == side), F.col(col))).alias(f"{side}{i}{col}")
-        for i in range(len(probs))
-        for side in ("lo", "hi")
-        for col in ("_v", "_f")
-    ]
-    wide = rows.groupBy(*keys).agg(*picks) if keys else rows.agg(*picks)
-    return wide.select(
-        *keys,
-        *[
-            (F.col(f"lo{i}_v") + F.col(f"lo{i}_f") * (F.col(f"hi{i}_v") - F.col(f"lo{i}_v"))).alias(n)
-            for i, n in enumerate(names)
-        ],
-    )
+    v = F.col(value).cast("double")
+    # Halves keep the largest range from overflowing; next to an infinite end all finite values share a step.
+    share = (v / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
+    step = F.when(v == F.col("_lo"), 0).when(v == F.col("_hi"), STEPS - 1).otherwise(F.least(F.floor(F.nanvl(share * STEPS, F.lit(1.0))), F.lit(STEPS - 1)))
+    up_to = Window.partitionBy(*keys, "_lo").orderBy("_step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = F.filter("_ranks", lambda r: (r >= F.col("_end") - F.col("_n")) & (r < F.col("_end")))
+    ranges, done = ranks.withColumn("_before", F.lit(0).cast("long")), None
+    while True:
+        ranges = checkpointed(ranges)
+        single = ranges.where("_lo = _hi").select(*keys, F.explode("_ranks").alias("_rank"), F.col("_lo").alias("_v"))
+        done = single if done is None else done.union(single)
+        ranges = ranges.where("_lo < _hi")
+        if not ranges.take(1):
+            return done
+        found = counts.join(ranges, keys).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+        steps = found.groupBy(*keys, "_lo", step.alias("_step")).agg(F.sum("_c").alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"), F.first("_ranks").alias("_ranks"), F.first("_before").alias("_before"))
+        placed = steps.withColumn("_end", F.col("_before") + F.sum("_n").over(up_to)).withColumn("_ranks", inside).where(F.size("_ranks") > 0)
+        ranges = placed.select(*keys, "_ranks", F.col("_min").alias("_lo"), F.col("_max").alias("_hi"), (F.col("_end") - F.col("_n")).alias("_before"))
+
+
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """keys plus one column per name: exact quantiles of `value` from `value_counts` rows."""
+    groups = [*keys, "_all"]
+    counts = counts.withColumn("_all", F.lit(0))
+    position = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"), F.min(F.col(value).cast("double")).alias("_lo"), F.max(F.col(value).cast("double")).alias("_hi"))
+    sizes = checkpointed(sizes)
+    wanted = F.array_distinct(F.array(*[f(at).cast("long") for at in position for f in (F.floor, F.ceil)]))
+    found = values_at_ranks(counts, groups, value, sizes.select(*groups, wanted.alias("_ranks"), "_lo", "_hi"))
+    by_rank = found.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+
+    def between(at: Column) -> Column:
+        low, high = (F.element_at("_at", f(at).cast("long")) for f in (F.floor, F.ceil))
+        return F.when(low == high, low).otherwise(low + (at - F.floor(at)) * (high - low))
+
+    quantiles = sizes.join(by_rank, groups).select(*keys, *[between(at).alias(name) for at, name in zip(position, names, strict=True)])
+    # Without groups there is one row, also for no values.
+    return quantiles if keys else quantiles.agg(*[F.max(name).alias(name) for name in names])
 
 
-def box_stats(
-    values: DataFrame, by: str | Sequence[str], value: str, max_distinct: int = MAX_DISTINCT_PER_TASK
-) -> DataFrame:
+def box_stats(values: DataFrame, by: str | Sequence[str], value: str) -> DataFrame:
     """Box-plot statistics of `value` per group of `by`.
 
     n, min, q1, median, q3, max, the 1.5 IQR whiskers (most extreme values
@@ -135,7 +95,7 @@ def box_stats(
     basic = counts.groupBy(*keys).agg(
         F.sum("_c").alias("n"), F.min(v).alias("min"), F.max(v).alias("max")
     )
-    quart = exact_quantiles(counts, keys, value, QUARTILES, QUARTILE_NAMES, max_distinct)
+    quart = exact_quantiles(counts, keys, value, QUARTILES, QUARTILE_NAMES)
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
         *keys, (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi")
@@ -168,9 +128,7 @@ def box_stats(
     )
 
 
-def quantile_summary(
-    values: DataFrame, value: str, count_name: str = "n", max_distinct: int = MAX_DISTINCT_PER_TASK
-) -> DataFrame:
+def quantile_summary(values: DataFrame, value: str, count_name: str = "n") -> DataFrame:
     """One row: count, mean, min, exact quartiles and max of `value` (NULLs ignored).
 
     All but the count are NULL when there are no values.
@@ -185,7 +143,7 @@ def quantile_summary(
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
-    quart = exact_quantiles(counts, [], value, QUARTILES, QUARTILE_NAMES, max_distinct)
+    quart = exact_quantiles(counts, [], value, QUARTILES, QUARTILE_NAMES)
     # The quartiles are a one-row table; each is read as a scalar subquery.
     return basic.select(
         count_name,

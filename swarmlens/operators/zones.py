@@ -5,11 +5,15 @@ Both sides are filtered by exact event type before the join, which also keeps
 the no-zone failures (`zone_id` -1) out of it; the join is many-to-many by
 definition (double claims and repeated rows multiply pairs), and adaptive
 execution splits a skewed zone's partition.
+
+Means and extremes over pairs need no pairs: for each claim, running sums over the
+zone's completions, latest first, tell how many came later and their total time.
+A zone's rows are cut into slices of time, so that a busy zone is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swarmlens.functions.columns import nan_to_null
@@ -17,6 +21,9 @@ from swarmlens.operators.enrich import complete_rows
 from swarmlens.operators.stats import quantile_summary
 from swarmlens.schema import CLAIMED, DISCOVERED, PROCESSED
 
+# Length of the slices of time in which a zone's completions are summed up.
+SLICE_SECONDS = 16.0
+
 PAIR_COLUMNS = ("zone_id", "claimed_at", "drone_id", "processed_at", "processing_duration_sec")
 
 
@@ -51,11 +58,45 @@ def zone_processing_times(events: DataFrame) -> DataFrame:
     return claim_completion_pairs(events).select(*PAIR_COLUMNS)
 
 
+def claims_with_later_completions(events: DataFrame) -> DataFrame:
+    """Every claim that has pairs, with sums over the completions it is paired with instead of the pairs.
+
+    drone_id, mode, pairs (their number), seconds and drain (total time and battery
+    used), shortest and longest (seconds). The pairs are those of `claim_completion_pairs`.
+    """
+    done = F.col("event_type") == PROCESSED
+    t, battery = F.col("timestamp"), F.col("battery")
+    rows = complete_rows(events).where(F.col("event_type").isin(CLAIMED, PROCESSED))
+    rows = rows.select("zone_id", F.floor(t / SLICE_SECONDS).alias("slice"), "timestamp", "battery", "drone_id", "mode", done.alias("done"))
+    finished = lambda value: F.when(F.col("done"), value)
+    sums = {"n": F.count_if("done"), "at": F.sum(finished(t)), "battery": F.sum(finished(battery)), "next": F.min(finished(t)), "last": F.max(finished(t))}
+    # At equal times claims go first, as only later completions count.
+    later = Window.partitionBy("zone_id", "slice").orderBy(F.desc("timestamp"), "done").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = rows.withColumns({f"own_{name}": value.over(later) for name, value in sums.items()}).where("not done")
+    slices = rows.groupBy("zone_id", "slice").agg(*[value.alias(name) for name, value in sums.items()])
+    after = Window.partitionBy("zone_id").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    merged = {"n": F.sum, "at": F.sum, "battery": F.sum, "next": F.min, "last": F.max}
+    rest = slices.select("zone_id", "slice", *[merge(name).over(after).alias(f"rest_{name}") for name, merge in merged.items()])
+    total = lambda name: F.coalesce(f"own_{name}", F.lit(0)) + F.coalesce(f"rest_{name}", F.lit(0))
+    return own.join(rest, ["zone_id", "slice"]).where(total("n") > 0).select(
+        "drone_id",
+        "mode",
+        total("n").alias("pairs"),
+        (total("at") - total("n") * t).alias("seconds"),
+        (total("n") * battery - total("battery")).alias("drain"),
+        (F.least("own_next", "rest_next") - t).alias("shortest"),
+        (F.greatest("own_last", "rest_last") - t).alias("longest"),
+    )
+
+
+def _mean(total: str) -> Column:
+    """The mean over all pairs; null without pairs."""
+    return F.try_divide(F.sum(total), F.sum("pairs"))
+
+
 def mean_zone_processing_time(events: DataFrame) -> DataFrame:
     """One row: mean duration over all pairs, NULL when there are none."""
-    return zone_processing_times(events).agg(
-        F.avg("processing_duration_sec").alias("avg_duration_sec")
-    )
+    return claims_with_later_completions(events).agg(_mean("seconds").alias("avg_duration_sec"))
 
 
 def zone_duration_stats(events: DataFrame) -> DataFrame:
@@ -67,22 +108,20 @@ def zone_duration_stats(events: DataFrame) -> DataFrame:
 
 def drone_zone_durations(events: DataFrame) -> DataFrame:
     """Per claiming drone: number of pairs and their mean, shortest and longest duration."""
-    d = F.col("processing_duration_sec")
-    return zone_processing_times(events).groupBy("drone_id").agg(
-        F.count("*").alias("pairs"),
-        F.avg(d).alias("avg_duration_sec"),
-        F.min(d).alias("min_duration_sec"),
-        F.max(d).alias("max_duration_sec"),
+    return claims_with_later_completions(events).groupBy("drone_id").agg(
+        F.sum("pairs").alias("pairs"),
+        _mean("seconds").alias("avg_duration_sec"),
+        F.min("shortest").alias("min_duration_sec"),
+        F.max("longest").alias("max_duration_sec"),
     )
 
 
 def zone_time_and_drain_by_mode(events: DataFrame) -> DataFrame:
     """Per claim mode: pairs, mean duration and mean battery used between claim and completion."""
-    pairs = claim_completion_pairs(events)
-    return pairs.groupBy("mode").agg(
-        F.count("*").alias("pairs"),
-        F.avg("processing_duration_sec").alias("avg_duration_sec"),
-        F.avg(F.col("claim_battery") - F.col("processed_battery")).alias("avg_battery_drain"),
+    return claims_with_later_completions(events).groupBy("mode").agg(
+        F.sum("pairs").alias("pairs"),
+        _mean("seconds").alias("avg_duration_sec"),
+        _mean("drain").alias("avg_battery_drain"),
     )
 
 
@@ -196,11 +235,10 @@ def drone_battery_drain_rate(events: DataFrame) -> DataFrame:
 
     Over the claim-to-completion pairs; the rate is total drain over total time.
     """
-    pairs = claim_completion_pairs(events)
-    per_drone = pairs.groupBy("drone_id").agg(
-        F.count("*").alias("pairs"),
-        F.sum("processing_duration_sec").alias("busy_seconds"),
-        F.sum(F.col("claim_battery") - F.col("processed_battery")).alias("battery_used"),
+    per_drone = claims_with_later_completions(events).groupBy("drone_id").agg(
+        F.sum("pairs").alias("pairs"),
+        F.sum("seconds").alias("busy_seconds"),
+        F.sum("drain").alias("battery_used"),
     )
     return per_drone.withColumn(
         "drain_per_second", F.try_divide(F.col("battery_used"), F.col("busy_seconds"))

@@ -11,17 +11,18 @@ from __future__ import annotations
 import logging
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
 
 from swarmlens.operators.drones import (
     drone_report,
     drone_summary,
     event_report,
+    leaderboard_order,
     report_of_summary,
     top_of_summary,
 )
 from swarmlens.operators.enrich import enrich
-from swarmlens.operators.panels import row_counts
 from swarmlens.plans.enriched_store import EnrichedStore
 from swarmlens.plans.storage import VersionedTable, checkpointed, list_dir
 from swarmlens.plans.summary_store import DroneSummaryStore
@@ -79,32 +80,46 @@ def run_fleet_batch(
 
     All outputs of a run go into one version folder committed at the end:
     the decoded UTF-8 event text (header dropped once per file), the enriched
-    table, and the drone report CSV. The event table is registered over the
-    landed text without copying it. Returns the drone report rows.
+    table, the drone report CSV, and the run's reports (see `run_reports`). Only then is
+    the event table registered over the landed text, without copying it, so a stopped run
+    changes nothing that others read. Returns the drone report rows.
     """
     run = VersionedTable(spark, posixpath.join(root, "fleet_batch"))
     version = run.begin()
     base = run.version_path(version)
 
+    # Rows are counted while they are written.
+    landed_rows, enriched_rows = Observation(), Observation()
+    count = F.count(F.lit(1)).alias("n")
     landing = posixpath.join(base, "landing")
-    csv_files.write_events_csv(parse_landed(files), landing)
-    events = csv_files.register_events(spark, landing, events_table)
+    csv_files.write_events_csv(parse_landed(files).observe(landed_rows, count), landing)
+    events = csv_files.read_events_csv(spark, landing)
+    enrich(events).observe(enriched_rows, count).write.parquet(posixpath.join(base, "drone_analytics"))
 
-    enrich(events).write.parquet(posixpath.join(base, "drone_analytics"))
-    enriched = spark.read.parquet(posixpath.join(base, "drone_analytics"))
-
-    for row in row_counts(events, enriched).collect():
-        log.info("%s %d", row["label"], row["n_rows"])
     # One row per drone, computed once for both the leaderboard and the report.
     summary = checkpointed(drone_summary(events))
-    top = top_of_summary(summary).collect()
-    log.info("top drones: %s", [tuple(r) for r in top])
-
     report_path = csv_files.write_report(report_of_summary(summary), posixpath.join(base, "drone_report"))
-    run.mark_committed(version)
+    counts = [("events", landed_rows.get["n"]), ("enriched events", enriched_rows.get["n"])]
+    place = F.row_number().over(Window.orderBy(*leaderboard_order())).alias("place")
+    run.commit(
+        {
+            "row_counts": spark.createDataFrame(counts, "label string, n_rows long"),
+            # The window runs over the leaderboard's ten rows.
+            "leaderboard": top_of_summary(summary).select(place, "*"),
+        },
+        version=version,
+    )
+    csv_files.register_events(spark, landing, events_table)
+    log.info("fleet run %d: %s", version, counts)
     return csv_files.read_report(spark, report_path)
 
 
+def run_reports(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
+    """Row counts (label, n_rows) and leaderboard (place and its columns) of the newest finished fleet run, if any."""
+    run = VersionedTable(spark, posixpath.join(root, "fleet_batch"))
+    return None if run.current_version() is None else (run.read("row_counts"), run.read("leaderboard"))
+
+
 # --- merging newly landed files -----------------------------------------------------------
 
 
@@ -166,6 +181,7 @@ __all__ = [
     "refresh_enriched",
     "report_file",
     "run_fleet_batch",
+    "run_reports",
     "store_enriched",
     "upsert_drone_summary",
 ]

@@ -129,12 +129,12 @@ class VersionedTable:
     def mark_committed(self, version: int) -> None:
         write_text_file(self.spark, posixpath.join(self.version_path(version), COMMIT_MARKER), f"{version}\n")
 
-    def commit(self, parts: dict[str, DataFrame], fmt: str = "parquet") -> int:
-        """Write every part into a fresh version folder, then mark it committed."""
-        version = self.begin()
+    def commit(self, parts: dict[str, DataFrame], fmt: str = "parquet", version: int | None = None, partition_by: tuple[str, ...] = ()) -> int:
+        """Write every part into a version folder, a fresh one unless `begin` gave it, then mark it committed."""
+        version = self.begin() if version is None else version
         base = self.version_path(version)
         for name, df in parts.items():
-            df.write.format(fmt).mode("errorifexists").save(posixpath.join(base, name))
+            df.write.format(fmt).partitionBy(*partition_by).mode("errorifexists").save(posixpath.join(base, name))
             # Kept beside the data so empty parts read back with their columns.
             write_text_file(self.spark, posixpath.join(base, f"_{name}.schema"), df.schema.json())
         self.mark_committed(version)

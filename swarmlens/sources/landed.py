@@ -49,7 +49,9 @@ def decode_cp1251(content: Column | str) -> Column:
     return F.translate(F.decode(c, "ISO-8859-1"), _CP1251_SRC, _CP1251_DST)
 
 
-def _lines(files: DataFrame, with_fields: bool) -> DataFrame:
+def _lines(files: DataFrame, with_fields: bool, of_file: dict[str, Column] | None = None) -> DataFrame:
+    """Lines of all files; `of_file` adds columns worked out once per file from its parts, the array `_parts`."""
+
     def entry(raw):
         line = F.when(raw.endswith("\r"), F.substring(raw, F.lit(1), F.length(raw) - 1)).otherwise(raw)
         fields = [line.alias("line"), (raw == "").alias("empty")]
@@ -64,6 +66,7 @@ def _lines(files: DataFrame, with_fields: bool) -> DataFrame:
     exploded = parts.select(
         "path",
         F.size("_parts").alias("_n"),
+        *[value.alias(name) for name, value in (of_file or {}).items()],
         F.posexplode_outer(F.transform("_parts", entry)).alias("_pos", "_e"),
     )
     # The last piece is a line only when the file does not end with LF.
@@ -73,7 +76,7 @@ def _lines(files: DataFrame, with_fields: bool) -> DataFrame:
     cols = ["path", (F.col("_pos") + 1).cast("long").alias("line_no"), F.col("_e.line").alias("line")]
     if with_fields:
         cols.append(F.col("_e.fields").alias("_f"))
-    return kept.select(*cols)
+    return kept.select(*cols, *(of_file or {}))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -138,6 +141,21 @@ def parse_landed(files: DataFrame) -> DataFrame:
     return parsed_fields(files).select("path", "line_no", *EVENT_COLUMNS)
 
 
+def fields_by_header(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Every line with the typed values of `columns`, found by the names in its own file's first line.
+
+    Gives path, line_no, `_missing` (the columns that the first line does not name) and the columns.
+    Names are compared exactly, and of equal names the first counts. Header lines are kept.
+    """
+    head = F.get("_parts", F.lit(0))
+    names = F.split(F.when(head.endswith("\r"), F.substring(head, F.lit(1), F.length(head) - 1)).otherwise(head), ",", -1)
+    lines = _lines(files, with_fields=True, of_file={"_at": F.array(*[F.array_position(names, c).cast("int") - 1 for c in columns])})
+    place = lambda k: F.get("_at", F.lit(k))
+    missing = F.filter(F.array(*[F.when(place(k) < 0, c) for k, c in enumerate(columns)]), lambda c: c.isNotNull())
+    values = [_parse(F.get("_f", place(k)), EVENT_SCHEMA[c].dataType).alias(c) for k, c in enumerate(columns)]
+    return lines.select("path", "line_no", missing.alias("_missing"), *values)
+
+
 def is_rejected() -> Column:
     """A data line is malformed when it has not ten fields or has a bad numeric field."""
     return (F.col("n_fields") != len(EVENT_COLUMNS)) | (F.size("bad_columns") > 0)
