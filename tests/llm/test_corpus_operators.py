@@ -75,7 +75,7 @@ def test_buckets_grow_with_the_corpus(docs, monkeypatch):
     likeness = lambda: sorted((r.doc.doc_id or -1, r.doc.text or "", r.likeness) for r in quality_rules.quality_rules(docs, trusted).collect())
     assert quality_rules.block_count(docs) == 1
     one = likeness()
-    monkeypatch.setattr(quality_rules, "BLOCK_HOLDS", 10_000)
+    monkeypatch.setattr(quality_rules, "BLOCK_HOLDS", 200)
     assert quality_rules.block_count(docs) == 7
     # So few different words and pairs hardly ever share a bucket, whatever the number of blocks.
     assert [x[2] for x in likeness()] == pytest.approx([x[2] for x in one], abs=0.02)
