@@ -18,6 +18,7 @@ from swarmlens.plans.storage import storage_root
 #: Words whose ids a Python worker keeps after packing: other stages need the memory too.
 REMEMBERED_WORDS = 250_000
 
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, against those that people marked as good."""
     return quality_rules.kept_documents(docs, jobs.good_documents(spark, data_dir))
