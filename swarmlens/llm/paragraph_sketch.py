@@ -4,9 +4,10 @@ A fingerprint is an invertible Bloom lookup sketch: each paragraph's digest goes
 into three of its cells, and a cell keeps the exclusive or of its digests and of
 their checks. Combining two sketches cancels the paragraphs that both have. A
 cell with one digest left gives it away; taking that digest out of its other
-cells frees more, until all are recovered. With too many differences that gets
-stuck, and the comparison is tried again with eight sketches, each for an eighth
-of the digests, until all differences are known.
+cells frees more, until all are recovered. That works for some twenty differences. A
+small bit map estimates how many there are, and digests of texts that differ more are
+divided among as many sketches as that takes. A sketch that still gets stuck is tried again
+as eight, until all differences are known.
 
 A paragraph is a sentence or a line without a sentence end, if it has a word in it; a
 document has each once. Long ones are cut further, after words that their own hashes
@@ -24,7 +25,12 @@ from swarmlens.plans.storage import checkpointed
 CELLS = 48
 _PART = CELLS // 3
 _TURNS = 10
+#: Digests are divided by their bits from here on, so many at a time; a sketch is meant for so many differences.
+_FIRST_BIT = 24
 _SPLIT_BITS = 3
+_EACH = 20
+#: Bits of the map that differences are estimated with, in words of 64.
+_MAP_WORDS = 4
 #: Characters of a sentence that is cut further, and words between two cuts on average.
 _LONG = 400
 _CUT_WORDS = 16
@@ -97,24 +103,58 @@ def recovered(a: Column, b: Column) -> Column:
     return let(left, lambda s: F.when(~F.exists(s["cells"], lambda c: (c["k"] != 0) | (c["c"] != 0)), s["keys"]))
 
 
+def _shift_left(bit: int, by: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bit).cast("long"), by)
+
+
+def _parity_map(keys: Column) -> Column:
+    """A map of 64 * _MAP_WORDS bits; a bit is set if an odd number of digests chose it."""
+    place = lambda k: F.shiftright(k, 48).bitwiseAND(F.lit(64 * _MAP_WORDS - 1).cast("long")).cast("int")
+    bit = lambda k, w: F.when(F.floor(place(k) / 64) == w, _shift_left(1, place(k) % 64)).otherwise(F.lit(0).cast("long"))
+    word = lambda w: F.aggregate(keys, F.lit(0).cast("long"), lambda total, k: total.bitwiseXOR(bit(k, w)))
+    return F.array(*[word(w) for w in range(_MAP_WORDS)])
+
+
+def estimated_differences(a: Column, b: Column) -> Column:
+    """About how many digests only one of two arrays has, from their parity maps; at most both sizes."""
+    bits = 64 * _MAP_WORDS
+    odd = F.aggregate(F.zip_with(_parity_map(a), _parity_map(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    guess = let(odd, lambda n: F.when(2 * n < bits, -bits / 2 * F.log(1 - 2 * n / bits)).otherwise(float("inf")))
+    return F.least(guess, (F.size(a) + F.size(b)).cast("double"))
+
+
+def _divided(pairs: DataFrame) -> DataFrame:
+    """Each pair in parts by the next of the `bits` that it is still to be divided by."""
+    step = F.least("bits", F.lit(_SPLIT_BITS))
+
+    def part(name: str, group: Column) -> Column:
+        own = lambda k: F.call_function("shiftright", k, F.col("shift")).bitwiseAND(_shift_left(1, step) - 1) == group
+        return F.when(step == 0, F.col(name)).otherwise(F.filter(name, own)).alias(name)
+
+    parts = F.transform(F.sequence(F.lit(0).cast("long"), _shift_left(1, step) - 1), lambda g: F.struct(part("a", g), part("b", g)))
+    made = pairs.select("id", (F.col("shift") + step).alias("next"), (F.col("bits") - step).alias("left"), parts.alias("parts"))
+    return made.select("id", F.col("next").alias("shift"), F.col("left").alias("bits"), F.explode("parts").alias("part")).select("id", "shift", "bits", "part.*")
+
+
 def differing_paragraphs(pairs: DataFrame) -> DataFrame:
     """For each id of `pairs` (id, a, b: digest arrays), n_differing: digests that one side alone has.
 
-    Only sketches are compared. Each turn keeps the pairs that came out whole and
-    splits the others by the next bits of the digests.
+    Only sketches are compared. Each turn keeps the sketches that came out whole and
+    divides the others by the next bits of the digests.
     """
-    done, shift = None, 24
+    bits = F.greatest(F.ceil(F.log2(estimated_differences(F.col("a"), F.col("b")) / _EACH)), F.lit(0)).cast("int")
+    pairs = checkpointed(pairs.select("id", F.lit(_FIRST_BIT).alias("shift"), F.coalesce(bits, F.lit(0)).alias("bits"), "a", "b"))
+    done = None
     while True:
-        tried = checkpointed(pairs.select("id", "a", "b", recovered(sketch(F.col("a")), sketch(F.col("b"))).alias("found")))
+        for _ in range(-(-(pairs.agg(F.max("bits")).first()[0] or 0) // _SPLIT_BITS)):
+            pairs = _divided(pairs)
+        tried = checkpointed(pairs.select("id", "shift", "a", "b", recovered(sketch(F.col("a")), sketch(F.col("b"))).alias("found")))
         whole = tried.where("found is not null").select("id", F.size("found").cast("long").alias("n"))
         done = whole if done is None else done.union(whole)
-        stuck = tried.where("found is null")
-        if not stuck.take(1) or shift > 60:
+        stuck = tried.where(F.col("found").isNull() & (F.col("shift") < 64))
+        if not stuck.take(1):
             return done.groupBy("id").agg(F.sum("n").alias("n_differing"))
-        part = lambda keys, g, s=shift: F.filter(keys, lambda k: F.shiftright(k, s).bitwiseAND(F.lit((1 << _SPLIT_BITS) - 1).cast("long")) == g)
-        groups = F.explode(F.sequence(F.lit(0), F.lit((1 << _SPLIT_BITS) - 1)))
-        pairs = stuck.select("id", "a", "b", groups.alias("g")).select("id", part("a", F.col("g")).alias("a"), part("b", F.col("g")).alias("b"))
-        shift += _SPLIT_BITS
+        pairs = stuck.select("id", "shift", F.least(F.lit(_SPLIT_BITS), 64 - F.col("shift")).alias("bits"), "a", "b")
 
 
 def compare_versions(docs: DataFrame, others: list[str], keep: list[Column]) -> DataFrame:
@@ -125,8 +165,8 @@ def compare_versions(docs: DataFrame, others: list[str], keep: list[Column]) ->
     Null texts count as empty. Equal texts have equal fingerprints.
     """
     names = ["text", *others]
-    rows = docs.select(*keep, *[digests(F.col(n)).alias(f"{n}_digests") for n in names])
-    kept = [c for c in rows.columns if not c.endswith("_digests")]
+    # As one struct, the kept columns never clash with those made here.
+    rows = docs.select(F.struct(*keep).alias("kept"), *[digests(F.col(n)).alias(f"{n}_digests") for n in names])
     # The id is drawn once and stored with the row.
     rows = checkpointed(rows.withColumn("id", F.monotonically_increasing_id()))
     pairs = rows.select("id", F.col("text_digests").alias("a"), F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"{n}_digests").alias("b")) for k, n in enumerate(others)])).alias("o"))
@@ -138,4 +178,4 @@ def compare_versions(docs: DataFrame, others: list[str], keep: list[Column]) ->
         return F.when(total == 0, 1.0).otherwise((total - F.col(f"d{k}")) / (total + F.col(f"d{k}"))).alias(f"near_{name}")
 
     prints = [as_text(sketch(F.col(f"{n}_digests"))).alias("fingerprint" if n == "text" else f"{n}_fingerprint") for n in names]
-    return rows.join(by_row, F.col("id") == F.col("row")).select(*kept, *prints, *[near(k, n) for k, n in enumerate(others)])
+    return rows.join(by_row, F.col("id") == F.col("row")).select("kept.*", *prints, *[near(k, n) for k, n in enumerate(others)])

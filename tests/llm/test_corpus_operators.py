@@ -243,6 +243,13 @@ def test_sketches_recover_all_differences(spark):
         assert (found[number].fingerprint == found[number].other_fingerprint) == (x == y)
 
 
+def test_sketches_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(7, "x", "one line", "one line"), (9, None, None, "other")], "id long, text_digests string, text string, other string")
+    found = paragraph_sketch.compare_versions(docs, ["other"], [docs.id, docs.text_digests])
+    assert sorted((r.id, r.text_digests, r.near_other) for r in found.collect()) == [(7, "x", 1.0), (9, None, 0.0)]
+    assert paragraph_sketch.compare_versions(docs.limit(0), ["other"], [docs.id]).collect() == []
+
+
 def test_half_edited_long_lines_stay_alike(spark):
     sentences = [text_of(k, 9) + "." for k in range(120)]
     plain = text_of(7, 1200)
