@@ -103,15 +103,17 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")))
     picked = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get(x, i).alias("content"))))
     again = texts.select("doc_id", F.col("hash").alias("text_hash"), F.explode(picked).alias("x")).select("doc_id", "text_hash", "x.*")
-    candidates = checkpointed(again.select(place.alias("place"), words(F.col("content")).alias("words")).dropDuplicates(["place"]))
-    keys = candidates.select("place", F.explode(let(F.col("words"), _neighbourhood)).alias("k")).select("place", "k.*")
-    of_kind = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("place")))
+    # Numbered in the order of their places, as the keys below are many and a number is short.
+    # Dealing them out by range leaves equal places in one task, so repeated rows go without another shuffle.
+    sorted_lines = again.select(place.alias("place"), words(F.col("content")).alias("words")).repartitionByRange("place").dropDuplicates(["place"])
+    candidates = checkpointed(sorted_lines.sortWithinPartitions("place").withColumn("id", F.monotonically_increasing_id()))
+    keys = candidates.select("id", F.explode(let(F.col("words"), _neighbourhood)).alias("k")).select("id", "k.*")
+    of_kind = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("id")))
     earliest = keys.groupBy("key").agg(of_kind(0).alias("swapped"), of_kind(1).alias("whole"), of_kind(2).alias("cut"))
     match = F.when(F.col("kind") == 0, F.col("swapped")).when(F.col("kind") == 1, F.col("cut")).otherwise(F.col("whole"))
-    near = keys.join(earliest, "key").select("place", match.alias("match")).where("match < place").distinct()
-    own = candidates.select(F.col("place"), F.col("words").alias("own"))
-    other = candidates.select(F.col("place").alias("match"), F.col("words").alias("other"))
-    near = near.join(own, "place").join(other, "match").where(within_one_word(F.col("own"), F.col("other"))).select("place")
+    near = keys.join(earliest, "key").select("id", match.alias("match")).where("match < id").distinct()
+    other = candidates.select(F.col("id").alias("match"), F.col("words").alias("other"))
+    near = near.join(candidates, "id").join(other, "match").where(within_one_word(F.col("words"), F.col("other"))).select("place")
     # A near repeat's own exact repeats are later lines, so `exact` has them.
     return exact.union(near).distinct().select("place.*")
 
