@@ -70,6 +70,49 @@ def strictly_inside_edges(
     return F.expr(_inside_expr(_q(x), _q(y), _q(edges), *[_q(b) for b in box], _q(n_distinct)))
 
 
+def share_inside(ax: Column, ay: Column, bx: Column, by: Column, edges: Column) -> Column:
+    """Share of the straight line from (ax, ay) to (bx, by) that lies strictly inside a polygon, 0 to 1.
+
+    The line is cut where it meets the line through an edge and beside every corner. Each
+    piece then lies wholly inside, outside or on an edge, which its middle tells.
+    """
+    dx, dy = bx - ax, by - ay
+
+    def meets(e: Column) -> Column:
+        fx, fy = e["b"]["x"] - e["a"]["x"], e["b"]["y"] - e["a"]["y"]
+        return F.try_divide((e["a"]["x"] - ax) * fy - (e["a"]["y"] - ay) * fx, dx * fy - dy * fx)
+
+    def beside(e: Column) -> Column:
+        return F.try_divide((e["a"]["x"] - ax) * dx + (e["a"]["y"] - ay) * dy, dx * dx + dy * dy)
+
+    def inside(at: Column) -> Column:
+        x, y = ax + at * dx, ay + at * dy
+        # Rounding moves the middle a little off an edge that the line follows.
+        near = (F.abs(x) + F.abs(y) + 1) * 1e-12
+
+        def touches(e: Column) -> Column:
+            fx, fy = e["b"]["x"] - e["a"]["x"], e["b"]["y"] - e["a"]["y"]
+            off = F.abs(fx * (y - e["a"]["y"]) - fy * (x - e["a"]["x"]))
+            between = (x - e["a"]["x"]) * (x - e["b"]["x"]) + (y - e["a"]["y"]) * (y - e["b"]["y"]) <= 0
+            return (off <= near * (F.abs(fx) + F.abs(fy))) & between
+
+        def passed(e: Column) -> Column:
+            at_y = e["a"]["x"] + F.try_divide((y - e["a"]["y"]) * (e["b"]["x"] - e["a"]["x"]), e["b"]["y"] - e["a"]["y"])
+            return ((e["a"]["y"] > y) != (e["b"]["y"] > y)) & (x < at_y)
+
+        return ~F.exists(edges, touches) & (F.size(F.filter(edges, passed)) % 2 == 1)
+
+    cuts = F.concat(F.transform(edges, meets), F.transform(edges, beside))
+    cuts = F.array_sort(F.concat(F.filter(cuts, lambda t: (t > 0) & (t < 1)), F.array(F.lit(1.0))))
+    state = lambda at, total: F.struct(at.alias("at"), total.alias("total"))
+    return F.aggregate(
+        cuts,
+        state(F.lit(0.0), F.lit(0.0)),
+        lambda so_far, t: state(t, so_far["total"] + F.when((t > so_far["at"]) & inside((so_far["at"] + t) / 2), t - so_far["at"]).otherwise(0.0)),
+        lambda so_far: so_far["total"],
+    )
+
+
 def strictly_inside_sql(px: str, py: str, vertices: str) -> str:
     """The same test as DuckDB SQL over a list-of-struct vertices expression."""
     edges = (

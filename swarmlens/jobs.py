@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swarmlens.operators import approx, classifier, drones, enrich, geofence, missions, panels, sampling, zones
+from swarmlens.operators import approx, battery_forecast, classifier, drones, enrich, geofence, missions, overflights, panels, sampling, zones
 from swarmlens.plans import batch, clean_events, dashboard, ingest, run_history, training_set
 from swarmlens.plans.storage import dataset_root
 from swarmlens.schema import EVENT_COLUMNS
@@ -172,6 +172,14 @@ def drone_flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return missions.drone_flight_routes(_events(spark, data_dir))
 
 
+def no_fly_overflights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overflights.no_fly_overflights(_events(spark, data_dir), tables.geofences(spark, data_dir))
+
+
+def claim_battery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return battery_forecast.claim_battery_forecast(_events(spark, data_dir))
+
+
 def unfinished_zone_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return missions.unfinished_zone_dispatch(_events(spark, data_dir))
 

@@ -35,16 +35,20 @@ def _touches(edge: Column, size: Column) -> Column:
     return near("x", "_cx") & near("y", "_cy") & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
 
 
+def usable_fences(fences: DataFrame) -> DataFrame:
+    """Fences with at least three different corners, none of them null or not finite."""
+    finite = lambda c: c.isNotNull() & (F.abs(c) < float("inf"))
+    return fences.where(F.forall("vertices", lambda v: v.isNotNull() & finite(v["x"]) & finite(v["y"])) & (F.size(F.array_distinct("vertices")) >= 3))
+
+
 def fence_cells(fences: DataFrame) -> DataFrame:
     """The cells that each fence covers or touches: fence_id, _level (the cell's size is 2 to its power), _cx, _cy, _whole.
 
-    For cells that are not wholly inside, the columns of the polygon test are set too. Fences with
-    fewer than three different corners, or with one that is null or not finite, have no cells.
+    For cells that are not wholly inside, the columns of the polygon test are set too. Only usable
+    fences have cells.
     """
     x_lo, x_hi, y_lo, y_hi = bounding_box(F.col("vertices"))
-    finite = lambda c: c.isNotNull() & (F.abs(c) < float("inf"))
-    usable = F.forall("vertices", lambda v: v.isNotNull() & finite(v["x"]) & finite(v["y"])) & (F.size(F.array_distinct("vertices")) >= 3)
-    boxes = fences.where(usable).select(
+    boxes = usable_fences(fences).select(
         "fence_id",
         polygon_edges(F.col("vertices")).alias("_edges"),
         *[value.alias(name) for value, name in zip((x_lo, x_hi, y_lo, y_hi), _BOX, strict=True)],

@@ -83,13 +83,18 @@ def mission_run_report(events: DataFrame) -> DataFrame:
     )
 
 
-def drone_flight_routes(events: DataFrame) -> DataFrame:
-    """Per run and drone: stops, distance, longest leg, time and speed of the way between its work stops."""
+def work_stops(events: DataFrame) -> DataFrame:
+    """Each place and time at which a drone claimed or processed a zone, with the stop before it (from_x, from_y)."""
     stop = ["timestamp", "zone_id", "x", "y"]
     stops = _with_run(events).where((_is("zone_claimed") | _is("zone_processed")) & F.col("drone_id").isNotNull() & _located()).select("run_id", "drone_id", *stop).distinct()
     order = Window.partitionBy("run_id", "drone_id").orderBy(*stop)
-    leg = _distance(F.col("x"), F.col("y"), F.lag("x").over(order), F.lag("y").over(order))
-    routes = stops.withColumn("leg", F.coalesce(leg, F.lit(0.0))).groupBy("run_id", "drone_id").agg(
+    return stops.withColumns({"from_x": F.lag("x").over(order), "from_y": F.lag("y").over(order)})
+
+
+def drone_flight_routes(events: DataFrame) -> DataFrame:
+    """Per run and drone: stops, distance, longest leg, time and speed of the way between its work stops."""
+    leg = _distance(F.col("x"), F.col("y"), F.col("from_x"), F.col("from_y"))
+    routes = work_stops(events).withColumn("leg", F.coalesce(leg, F.lit(0.0))).groupBy("run_id", "drone_id").agg(
         F.count("*").alias("stops"),
         F.sum("leg").alias("distance"),
         F.max("leg").alias("longest_leg"),

@@ -15,8 +15,9 @@ a fresh folder, so nothing is overwritten or deleted).
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +30,7 @@ from swarmlens.plans.enriched_store import EnrichedStore
 from swarmlens.plans.storage import VersionedTable, fresh_part_folder, read_parts, with_part
 from swarmlens.schema import CLAIMED, DISCOVERED, EVENT_COLUMNS, EVENT_SCHEMA, PROCESSED
 from swarmlens.sources.landed import parse_landed, rejected_lines
-from swarmlens.functions.columns import grid_bin
+from swarmlens.functions.columns import battery_status, grid_bin
 
 POINT_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 
@@ -77,6 +78,12 @@ def _run(writer, checkpoint: str) -> None:
         query.stop()
 
 
+def _stored_or_empty(spark: SparkSession, table: VersionedTable, like: DataFrame) -> DataFrame:
+    """The stored table; before any file has landed, an empty one with the columns of `like`."""
+    stored = table.read()
+    return spark.createDataFrame([], like.schema) if stored is None else stored
+
+
 # --- ingest ---------------------------------------------------------------------------------
 
 
@@ -125,7 +132,7 @@ def stream_event_type_counts(spark: SparkSession, files: DataFrame, out_root: st
         table.commit({"data": batch})
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return table.read()
+    return _stored_or_empty(spark, table, counts)
 
 
 def stream_zone_funnel(spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
@@ -150,7 +157,42 @@ def stream_zone_funnel(spark: SparkSession, files: DataFrame, out_root: str, che
         table.commit({"data": funnel_from_flags(as_bool)})
 
     _run(flags.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return table.read()
+    stored = table.read()
+    if stored is None:
+        return funnel_from_flags(spark.createDataFrame([], "discovered boolean, claimed boolean, processed boolean"))
+    return stored
+
+
+def stream_fleet_status(spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Each drone's last report, and its last known position, battery and state.
+
+    Reports are in order of modification_time, path and line. The stream's state holds one row
+    per drone, and a digest per file, by which files that are sent again are left out: of equal
+    files the first to arrive counts, so take one file per batch where order matters.
+    """
+    sent_once = files.where(F.col("length") > 0).withColumn("digest", F.sha2("content", 256)).dropDuplicates(["digest", "length"])
+    # The parser carries `path` along as it is, so it can hold the file's place in the order.
+    rows = parse_landed(sent_once.withColumn("path", F.struct("modification_time", "path"))).where(F.col("drone_id").isNotNull())
+
+    def last(*columns: str) -> Column:
+        known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+        return F.max_by(F.struct(*columns), F.when(known, F.struct("path", "line_no")))
+
+    board = rows.groupBy("drone_id").agg(
+        F.max_by(F.struct("path.path", "line_no", "event_type"), F.struct("path", "line_no")).alias("report"),
+        last("x", "y").alias("place"),
+        last("battery").alias("power"),
+        last("state").alias("doing"),
+    )
+    columns = ["report.*", "place.*", "power.battery", battery_status(F.col("power.battery")).alias("battery_status"), "doing.state"]
+    board = board.select("drone_id", *columns)
+    table = VersionedTable(spark, posixpath.join(out_root, "fleet_status"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.commit({"data": batch})
+
+    _run(board.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    return _stored_or_empty(spark, table, board)
 
 
 def stream_zone_processing_times(
