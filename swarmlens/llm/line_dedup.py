@@ -24,6 +24,24 @@ from swarmlens.plans.storage import checkpointed
 MIN_WORDS = 5
 
 
+#: Session option by which a query removes its shuffle files when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _settled(step: DataFrame) -> DataFrame:
+    """`step` checkpointed, its shuffle files removed at once and not when Spark's driver next collects garbage.
+
+    They hold whole texts, and nothing reads them again: later steps read the checkpoint.
+    """
+    conf = step.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return checkpointed(step.select("*"))
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
 def _total(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: total.bitwiseXOR(h))
 
@@ -99,14 +117,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = ids.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a <> b").select("half")
     likely = halves.join(shared, "half").select("place.*").distinct()
     # Only now are these lines' words read again; until here hashes stand for them.
-    wanted = checkpointed(likely.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list("line").alias("wanted")))
+    wanted = _settled(likely.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list("line").alias("wanted")))
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")))
     picked = let(F.split("text", "\n"), lambda x: F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get(x, i).alias("content"))))
     again = texts.select("doc_id", F.col("hash").alias("text_hash"), F.explode(picked).alias("x")).select("doc_id", "text_hash", "x.*")
     # Numbered in the order of their places, as the keys below are many and a number is short.
     # Dealing them out by range leaves equal places in one task, so repeated rows go without another shuffle.
     sorted_lines = again.select(place.alias("place"), words(F.col("content")).alias("words")).repartitionByRange("place").dropDuplicates(["place"])
-    candidates = checkpointed(sorted_lines.sortWithinPartitions("place").withColumn("id", F.monotonically_increasing_id()))
+    candidates = _settled(sorted_lines.sortWithinPartitions("place").withColumn("id", F.monotonically_increasing_id()))
     keys = candidates.select("id", F.explode(let(F.col("words"), _neighbourhood)).alias("k")).select("id", "k.*")
     of_kind = lambda kind: F.min(F.when(F.col("kind") == kind, F.col("id")))
     earliest = keys.groupBy("key").agg(of_kind(0).alias("swapped"), of_kind(1).alias("whole"), of_kind(2).alias("cut"))
@@ -123,7 +141,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Null and empty texts stay as they are. A text may lose all its lines and is then empty.
     """
-    gone = repeated_lines(docs, min_words).groupBy("doc_id", "text_hash").agg(F.collect_list("line").alias("gone"))
+    gone = _settled(repeated_lines(docs, min_words).groupBy("doc_id", "text_hash").agg(F.collect_list("line").alias("gone")))
     gone = gone.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "gone")
     rows = docs.select(as_one(docs)).join(gone, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("doc.text") == F.col("hash")), "left")
     lines = F.split("doc.text", "\n")
