@@ -25,17 +25,12 @@ INDEXED_COLUMNS = ("event_type", "state", "mode")
 FEATURES = ("drone_id", "zone_id", "x", "y", "battery", "state_index", "mode_index", "mission_time")
 
 
-# Largest number of distinct values of one column ranked within one task.
-MAX_VALUES_PER_TASK = 1_000_000
-
-
-def category_index(clean: DataFrame, max_values: int = MAX_VALUES_PER_TASK) -> DataFrame:
+def category_index(clean: DataFrame) -> DataFrame:
     """column, value, n, index: values of event_type, state and mode (as text) by frequency.
 
     Index 0 is the most frequent value of its column; ties go by value in
-    code-point order. A column with at most `max_values` distinct values is
-    ranked by one window task; beyond that the values are range-partitioned in
-    index order and each gets its partition's offset plus its rank inside it.
+    code-point order. Values are range-partitioned in index order, and each gets
+    its partition's offset plus its rank inside it, so no task ranks a whole column.
     """
     pairs = clean.select(
         F.explode(
@@ -47,17 +42,11 @@ def category_index(clean: DataFrame, max_values: int = MAX_VALUES_PER_TASK) -> D
             )
         ).alias("p")
     ).select("p.column", "p.value")
+    # Saved first: range partitioning samples the counts before it deals them out.
     counts = checkpointed(pairs.groupBy("column", "value").agg(F.count("*").alias("n")))
-    largest = counts.groupBy("column").count().agg(F.max("count")).first()[0] or 0
     order = [F.desc("n"), F.asc("value")]
-    if largest <= max_values:
-        w = Window.partitionBy("column").orderBy(*order)
-        return counts.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
-    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Checkpointed so every later step sees the same range partition of each value.
-    ranged = checkpointed(
-        counts.repartitionByRange(parts, "column", *order).withColumn("_pid", F.spark_partition_id())
-    )
+    # Saved again, so every later step sees the same range partition of each value.
+    ranged = checkpointed(counts.repartitionByRange("column", *order).withColumn("_pid", F.spark_partition_id()))
     sizes = ranged.groupBy("column", "_pid").agg(F.count("*").alias("_size"))
     before = Window.partitionBy("column").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("column", "_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))

@@ -37,10 +37,17 @@ log = logging.getLogger(__name__)
 
 
 def store_enriched(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
-    """Build the enriched table from `events`, store it as a new committed version, read it back."""
-    table = VersionedTable(spark, posixpath.join(root, "drone_analytics"))
-    table.commit({"data": enrich(events)})
-    return table.read()
+    """Build the enriched table from `events`, replace the stored one in one commit, read it back.
+
+    `refresh_enriched` merges landed files into this same table; after a rebuild it merges them anew.
+    """
+    store = _enriched_store(spark, root)
+    store.replace(events.select(*EVENT_COLUMNS), extra={"merged_files": spark.createDataFrame([], "path string")})
+    return store.read()
+
+
+def _enriched_store(spark: SparkSession, root: str) -> EnrichedStore:
+    return EnrichedStore(spark, posixpath.join(root, "drone_analytics"))
 
 
 def export_report(spark: SparkSession, report: DataFrame, root: str, name: str) -> DataFrame:
@@ -135,15 +142,15 @@ def _new_batch(files: DataFrame, merged: DataFrame | None) -> tuple[DataFrame, D
 def refresh_enriched(spark: SparkSession, base_events: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Merge landed files into the stored enriched table so it equals a full rebuild.
 
-    The first call stores the enriched table of `base_events`. Each call then
+    The table is that of `store_enriched`, built from `base_events` if it isn't there yet. Each call
     adds the rows of landed files not merged before as a new part; old rows are
     not rewritten, yet read with their drone's new processed count (see
     `EnrichedStore`). The new part, the counts and the merged paths are
     committed together, so a rerun adds no file twice.
     """
-    store = EnrichedStore(spark, posixpath.join(root, "enriched_refresh"))
+    store = _enriched_store(spark, root)
     if store.last_part() < 0:
-        store.append(base_events.select(*EVENT_COLUMNS), extra={"merged_files": spark.createDataFrame([], "path string")})
+        store_enriched(spark, base_events, root)
     merged = store.read_state("merged_files")
     new_files, new_paths = _new_batch(files, merged)
     if not new_files.isEmpty():

@@ -43,25 +43,33 @@ class EnrichedStore:
         Each attempt writes a fresh folder; only folders named in a commit are read,
         so an interrupted attempt is ignored and never overwritten.
         """
-        last = self.last_part()
-        part = last + 1 if part is None else part
+        part = self.last_part() + 1 if part is None else part
+        self._commit(events, part, self.state.read("parts"), self.state.read("counts"), extra)
+        return part
+
+    def replace(self, events: DataFrame, extra: dict[str, DataFrame] | None = None) -> None:
+        """Make the ten-column rows `events` the whole table, in one commit."""
+        self._commit(events, 0, None, None, extra)
+
+    def _commit(self, events, part: int, parts: DataFrame | None, old: DataFrame | None, extra) -> None:
         folder = fresh_part_folder(self.root, "rows", part)
-        row_local_enrichment(events).write.mode("errorifexists").parquet(folder)
+        rows = row_local_enrichment(events)
+        rows.write.mode("errorifexists").parquet(folder)
         counts = processed_counts(events)
-        old = self.state.read("counts")
         if old is not None:
             counts = old.unionByName(counts).groupBy("drone_id").agg(
                 F.sum("processed_zones").cast("long").alias("processed_zones")
             )
         meta = self.spark.range(1).select(F.lit(part).cast("long").alias("last_part"))
-        parts = with_part(self.state.read("parts"), self.spark, folder)
+        parts = with_part(parts, self.spark, folder, rows.schema)
         self.state.commit({"counts": counts, "meta": meta, "parts": parts, **(extra or {})})
-        return part
 
     def read(self) -> DataFrame | None:
         """The enriched table as of the last commit."""
-        if self.last_part() < 0:
+        # Rows and counts of one commit, even if another is made meanwhile.
+        version = self.state.current_version()
+        if version is None:
             return None
         schema = row_local_enrichment(self.spark.createDataFrame([], EVENT_SCHEMA)).schema
-        rows = read_parts(self.spark, self.state.read("parts"), schema)
-        return attach_processed(rows, self.state.read("counts"))
+        rows = read_parts(self.spark, self.state.read("parts", version=version), schema)
+        return attach_processed(rows, self.state.read("counts", version=version))

@@ -109,9 +109,9 @@ class VersionedTable:
         v = self.current_version()
         return None if v is None else posixpath.join(self.version_path(v), part)
 
-    def read(self, part: str = "data", fmt: str = "parquet") -> DataFrame | None:
-        """The part of the newest committed version, read with the schema it was written with."""
-        version = self.current_version()
+    def read(self, part: str = "data", fmt: str = "parquet", version: int | None = None) -> DataFrame | None:
+        """The part of a committed version (the newest, unless named), read with the schema it was written with."""
+        version = self.current_version() if version is None else version
         if version is None:
             return None
         base = self.version_path(version)
@@ -175,10 +175,30 @@ def fresh_part_folder(root: str, name: str, part: int) -> str:
     return posixpath.join(root, name, f"part-{part:09d}-{uuid.uuid4().hex[:12]}")
 
 
-def with_part(parts: DataFrame | None, spark: SparkSession, folder: str) -> DataFrame:
-    """The committed part-folder list plus `folder`."""
-    new = spark.createDataFrame([(folder,)], "path string")
-    return new if parts is None else parts.unionByName(new)
+#: Parts of one level that are merged into one part of the next.
+PARTS_PER_LEVEL = 8
+
+
+def with_part(parts: DataFrame | None, spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The committed part list `parts` plus `folder`: path and level of each part.
+
+    New parts have level 0. Once PARTS_PER_LEVEL parts of a level are there, their rows are
+    written again as one part of the next level. So the list grows with the logarithm
+    of the number of merges, and a row is rewritten once per level. The first part, often a whole
+    base table, is on a level of its own and never rewritten. Merged folders stay as they are
+    for readers of earlier commits.
+    """
+    listed = [] if parts is None else [(p["path"], p["level"]) for p in parts.collect()]
+    listed.append((folder, 0 if listed else -1))
+    level, small = 0, []
+    while len(full := [path for path, at in listed if at == level]) + bool(small) >= PARTS_PER_LEVEL:
+        small += full
+        level += 1
+    if small:
+        merged = posixpath.join(posixpath.dirname(folder), f"merged-{level}-{uuid.uuid4().hex[:12]}")
+        spark.read.schema(schema).parquet(*small).write.mode("errorifexists").parquet(merged)
+        listed = [entry for entry in listed if entry[0] not in small] + [(merged, level)]
+    return spark.createDataFrame(listed, "path string, level int")
 
 
 def read_parts(spark: SparkSession, parts: DataFrame | None, schema: T.StructType) -> DataFrame:

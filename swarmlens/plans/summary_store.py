@@ -83,7 +83,7 @@ class DroneSummaryStore:
         if old is not None:
             totals = old.unionByName(totals).groupBy("drone_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
         meta = self.spark.range(1).select(F.lit(part).cast("long").alias("last_part"))
-        parts = with_part(self.state.read("parts"), self.spark, folder)
+        parts = with_part(self.state.read("parts"), self.spark, folder, ZONE_SCHEMA)
         self.state.commit({"totals": totals, "meta": meta, "parts": parts, **(extra or {})})
         return part
 

@@ -314,7 +314,7 @@ def stream_spatial_density(
         # A fresh folder per attempt; only folders named in a commit are read.
         folder = fresh_part_folder(out_root, "positions", batch_id)
         located(parse_landed(batch)).select("x", "y").write.mode("errorifexists").parquet(folder)
-        positions = with_part(state.table.read("positions"), spark, folder)
+        positions = with_part(state.table.read("positions"), spark, folder, POINT_SCHEMA)
         points = spark.read.schema(POINT_SCHEMA).parquet(folder)
         bext = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
         old_ext = state.table.read("extent")

@@ -37,8 +37,15 @@ def test_accuracy_and_predictions(spark, sf001):
     model.unpersist()
 
 
-def test_index_ranked_across_partitions_equals_one_task(spark, sf001):
-    clean = complete_rows(tables.events(spark, sf001))
-    one = sorted(map(tuple, classifier.category_index(clean).collect()))
-    many = sorted(map(tuple, classifier.category_index(clean, max_values=0).collect()))
-    assert one == many
+def test_index_ranks_ties_by_value_across_partitions(spark):
+    # 300 states seen once or twice each: ties run over the borders of range partitions.
+    states = [f"s{i:03d}" for i in range(300)] + [f"s{i:03d}" for i in range(0, 300, 2)]
+    rows = spark.createDataFrame([("e", s, 1) for s in states], "event_type string, state string, mode int")
+    found = {(r.column, r.value): (r.n, r["index"]) for r in classifier.category_index(rows).collect()}
+    ranked = sorted(set(states), key=lambda s: (-states.count(s), s))
+    expected = {("state", s): (states.count(s), i) for i, s in enumerate(ranked)}
+    assert found == expected | {("event_type", "e"): (450, 0), ("mode", "1"): (450, 0)}
+
+
+def test_index_of_no_rows_is_empty(spark):
+    assert classifier.category_index(spark.createDataFrame([], "event_type string, state string, mode int")).isEmpty()
