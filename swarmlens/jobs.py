@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swarmlens.operators import approx, battery_forecast, classifier, drones, enrich, geofence, missions, overflights, panels, sampling, zones
-from swarmlens.plans import batch, clean_events, dashboard, ingest, run_history, training_set
+from swarmlens.plans import batch, classifier_run, clean_events, dashboard, ingest, run_history, training_set
 from swarmlens.plans.storage import dataset_root
 from swarmlens.schema import EVENT_COLUMNS
 from swarmlens.sources import csv_files, landed, tables
@@ -302,7 +302,7 @@ def event_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classifier.EventClassifier(_events(spark, data_dir)).accuracy()
+    return classifier_run.run_training(spark, _events(spark, data_dir), _root(spark, data_dir))
 
 
 def event_classifier_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

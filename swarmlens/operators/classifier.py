@@ -9,8 +9,6 @@ always splits the same way.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -19,8 +17,6 @@ from pyspark.sql import functions as F
 from swarmlens.operators.enrich import complete_rows
 from swarmlens.plans.storage import checkpointed
 
-log = logging.getLogger(__name__)
-
 INDEXED_COLUMNS = ("event_type", "state", "mode")
 FEATURES = ("drone_id", "zone_id", "x", "y", "battery", "state_index", "mode_index", "mission_time")
 
@@ -152,7 +148,6 @@ class EventClassifier:
         self.train = self.rows.where(F.col("split") == "train")
         self.test = self.rows.where(F.col("split") == "test")
         self.model = train_event_classifier(self.train, seed=seed, **forest)
-        log.info("label index: %s", self.label_mapping_text())
 
     def label_mapping(self) -> DataFrame:
         """index -> event_type text of the label index."""
@@ -160,10 +155,6 @@ class EventClassifier:
             F.col("index").cast("double").alias("prediction"), F.col("value").alias("predicted_event_type")
         )
 
-    def label_mapping_text(self) -> str:
-        rows = self.label_mapping().orderBy("prediction").collect()
-        return ", ".join(f"{int(r[0])}={r[1]}" for r in rows)
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Scored rows with `predicted_event_type`, the text of the predicted label index."""
         scored = self.model.transform(rows)

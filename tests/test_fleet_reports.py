@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Row
 
 from swarmlens.operators import classifier
-from swarmlens.plans import batch, clean_events, dashboard, ingest
+from swarmlens.operators.enrich import complete_rows
+from swarmlens.plans import batch, classifier_run, clean_events, dashboard, ingest
 from swarmlens.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from swarmlens.sources import landed, tables
 
@@ -67,3 +68,15 @@ def test_classifier_report_adds_up(spark, sf001):
     assert sum(r.test_rows for r in rows) == sum(r.predicted_rows for r in rows) == whole.test_rows
     assert sum(r.correct_rows for r in rows) / whole.test_rows == pytest.approx(whole.accuracy)
     model.unpersist()
+
+
+def test_training_run_stores_its_label_mapping(spark, sf001, tmp_path):
+    assert classifier_run.stored_labels(spark, str(tmp_path)) is None
+    events = tables.events(spark, sf001)
+    row = classifier_run.run_training(spark, events, str(tmp_path), num_trees=2, max_depth=3).first()
+    clean = complete_rows(events)
+    assert row.train_rows + row.test_rows == clean.count()
+    labels = {r.predicted_event_type: r.prediction for r in classifier_run.stored_labels(spark, str(tmp_path)).collect()}
+    counts = {r.event_type: r["count"] for r in clean.groupBy("event_type").count().collect()}
+    ranked = sorted(counts, key=lambda kind: (-counts[kind], kind))
+    assert labels == {kind: float(i) for i, kind in enumerate(ranked)}
