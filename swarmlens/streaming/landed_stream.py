@@ -34,6 +34,14 @@ from swarmlens.functions.columns import battery_status, grid_bin
 
 POINT_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 
+TAKEN_SCHEMA = T.StructType(
+    [
+        T.StructField("digest", T.StringType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
 BINARY_FILE_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -45,17 +53,18 @@ BINARY_FILE_SCHEMA = T.StructType(
 
 
 def landed_file_stream(
-    spark: SparkSession, landing_glob: str, strip_prefix: str = "", max_files_per_trigger: int = 1
+    spark: SparkSession, landing_glob: str, strip_prefix: str = "", max_bytes_per_trigger: int = 1 << 30
 ) -> DataFrame:
     """Stream of landed files: path, modification_time, length, content, oldest first.
 
     `strip_prefix` is removed from the front of each file URI, so paths read as
-    the landing system names them.
+    the landing system names them. A batch takes waiting files up to
+    `max_bytes_per_trigger` together (one at least), so a backlog of many small files takes few batches.
     """
     raw = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
         .load(landing_glob)
@@ -163,38 +172,6 @@ def stream_zone_funnel(spark: SparkSession, files: DataFrame, out_root: str, che
     return stored
 
 
-def stream_fleet_status(spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Each drone's last report, and its last known position, battery and state.
-
-    Reports are in order of modification_time, path and line. The stream's state holds one row
-    per drone, and a digest per file, by which files that are sent again are left out: of equal
-    files the first to arrive counts, so take one file per batch where order matters.
-    """
-    sent_once = files.where(F.col("length") > 0).withColumn("digest", F.sha2("content", 256)).dropDuplicates(["digest", "length"])
-    # The parser carries `path` along as it is, so it can hold the file's place in the order.
-    rows = parse_landed(sent_once.withColumn("path", F.struct("modification_time", "path"))).where(F.col("drone_id").isNotNull())
-
-    def last(*columns: str) -> Column:
-        known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-        return F.max_by(F.struct(*columns), F.when(known, F.struct("path", "line_no")))
-
-    board = rows.groupBy("drone_id").agg(
-        F.max_by(F.struct("path.path", "line_no", "event_type"), F.struct("path", "line_no")).alias("report"),
-        last("x", "y").alias("place"),
-        last("battery").alias("power"),
-        last("state").alias("doing"),
-    )
-    columns = ["report.*", "place.*", "power.battery", battery_status(F.col("power.battery")).alias("battery_status"), "doing.state"]
-    board = board.select("drone_id", *columns)
-    table = VersionedTable(spark, posixpath.join(out_root, "fleet_status"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit({"data": batch})
-
-    _run(board.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return _stored_or_empty(spark, table, board)
-
-
 def stream_zone_processing_times(
     spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str
 ) -> DataFrame:
@@ -290,6 +267,70 @@ def stream_enriched_events(spark: SparkSession, files: DataFrame, out_root: str,
     return out
 
 
+def _last_reports(files: DataFrame) -> DataFrame:
+    """Per drone the newest report, place, battery and state of `files`, each with its place in the order.
+
+    Order is by modification_time, path and line, so reports of several batches merge by their maximum.
+    """
+    # The parser carries `path` along as it is, so it can hold the file's place in the order.
+    rows = parse_landed(files.withColumn("path", F.struct("modification_time", "path"))).where(F.col("drone_id").isNotNull())
+
+    def last(*columns: str) -> Column:
+        known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns], F.lit(True))
+        return F.max(F.when(known, F.struct("path", "line_no", *columns)))
+
+    return rows.groupBy("drone_id").agg(
+        F.max(F.struct("path", "line_no", "event_type")).alias("report"),
+        last("x", "y").alias("place"),
+        last("battery").alias("power"),
+        last("state").alias("doing"),
+    )
+
+
+def stream_fleet_status(spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Each drone's last report, and its last known position, battery and state.
+
+    Reports are in order of modification_time, path and line. Each commit holds one row per drone,
+    and names the parts that list a digest per file, by which files that are sent again are left
+    out: of equal files in one batch the earliest counts, else the one of the earlier batch.
+    """
+    state = _MergedTable(spark, posixpath.join(out_root, "fleet_status"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= state.last_batch():
+            return
+        sent = batch.where(F.col("length") > 0).select("modification_time", "path", "length", F.sha2("content", 256).alias("digest"))
+        earliest = F.min(F.struct("modification_time", "path"))
+        firsts = sent.groupBy("digest", "length").agg(earliest.alias("first")).select("digest", "length", "first.path")
+        known = state.table.read("files")
+        folder = fresh_part_folder(out_root, "files_taken", batch_id)
+        new = firsts.join(read_parts(spark, known, TAKEN_SCHEMA), ["digest", "length"], "left_anti")
+        new.write.mode("errorifexists").parquet(folder)
+        taken = spark.read.schema(TAKEN_SCHEMA).parquet(folder)
+        board = _last_reports(batch.join(taken.select("path"), "path", "left_semi"))
+        old = state.table.read("board")
+        if old is not None:
+            columns = [c for c in board.columns if c != "drone_id"]
+            board = old.unionByName(board).groupBy("drone_id").agg(*[F.max(c).alias(c) for c in columns])
+        state.commit({"board": board, "files": with_part(known, spark, folder, TAKEN_SCHEMA)}, batch_id)
+
+    _run(files.writeStream.foreachBatch(write), checkpoint)
+    board = state.table.read("board")
+    if board is None:
+        board = _last_reports(spark.createDataFrame([], files.schema))
+    return board.select(
+        "drone_id",
+        "report.path.path",
+        "report.line_no",
+        "report.event_type",
+        "place.x",
+        "place.y",
+        "power.battery",
+        battery_status(F.col("power.battery")).alias("battery_status"),
+        "doing.state",
+    )
+
+
 def stream_spatial_density(
     spark: SparkSession, files: DataFrame, out_root: str, checkpoint: str, bins: int = GRID_BINS
 ) -> DataFrame:
