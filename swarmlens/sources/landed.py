@@ -62,11 +62,13 @@ def _lines(files: DataFrame, with_fields: bool, of_file: dict[str, Column] | Non
         return F.struct(*fields)
 
     parts = files.select("path", F.split(decode_cp1251("content"), "\n", -1).alias("_parts"))
+    # Worked out before the lines are dealt out, or each line would carry its whole file along.
+    parts = parts.select("path", "_parts", F.size("_parts").alias("_n"), *[value.alias(name) for name, value in (of_file or {}).items()])
     # The outer form keeps Spark from inferring a filter that decodes every file again.
     exploded = parts.select(
         "path",
-        F.size("_parts").alias("_n"),
-        *[value.alias(name) for name, value in (of_file or {}).items()],
+        "_n",
+        *(of_file or {}),
         F.posexplode_outer(F.transform("_parts", entry)).alias("_pos", "_e"),
     )
     # The last piece is a line only when the file does not end with LF.

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -130,3 +131,10 @@ def test_fleet_batch_run_matches_direct_report_and_reruns(spark, files):
     first = rows_of(batch.run_fleet_batch(spark, files, root).collect())
     again = rows_of(batch.run_fleet_batch(spark, files, root).collect())
     assert first == expected == again
+
+
+def test_lines_do_not_carry_their_file_along(spark):
+    files = spark.createDataFrame([("a", bytearray(b"h\n1,x\n"))], "path string, content binary")
+    plan = landed.parse_landed(files)._jdf.queryExecution().executedPlan().toString()
+    carried = re.search(r"Generate posexplode\(.*\), \[([^\[\]]*)\], true", plan).group(1)
+    assert "path" in carried and "_parts" not in carried
