@@ -13,6 +13,7 @@ FILES = range(5)
 
 # Job: the columns looked at and their rows.
 EXPECTED = {
+    "stream_drone_leaderboard": (["drone_id", "processed_zones", "avg_battery_during_mission", "unique_zones_handled"], [(1, 5, 80.0, 5)]),
     "stream_event_ingest": (["line_no", "zone_id"], [(line, i) for line in (2, 3, 4) for i in FILES]),
 }
 
