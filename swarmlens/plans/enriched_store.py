@@ -55,7 +55,8 @@ class EnrichedStore:
         folder = fresh_part_folder(self.root, "rows", part)
         rows = row_local_enrichment(events)
         rows.write.mode("errorifexists").parquet(folder)
-        counts = processed_counts(events)
+        # From the stored rows, so that `events` is worked out once.
+        counts = processed_counts(self.spark.read.schema(rows.schema).parquet(folder))
         if old is not None:
             counts = old.unionByName(counts).groupBy("drone_id").agg(
                 F.sum("processed_zones").cast("long").alias("processed_zones")
