@@ -16,6 +16,7 @@ EXPECTED = {
     "stream_drone_leaderboard": (["drone_id", "processed_zones", "avg_battery_during_mission", "unique_zones_handled"], [(1, 5, 80.0, 5)]),
     "stream_event_ingest": (["line_no", "zone_id"], [(line, i) for line in (2, 3, 4) for i in FILES]),
     "stream_enriched_events": (["drone_id", "zone_id", "processed_zones"], [(d, i, n) for d, n in ((-1, 0), (1, 5), (1, 5)) for i in FILES]),
+    "stream_event_type_counts": (["event_type", "count"], [("zone_claimed", 5), ("zone_discovered", 5), ("zone_processed", 5)]),
 }
 
 
