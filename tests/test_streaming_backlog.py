@@ -18,6 +18,7 @@ EXPECTED = {
     "stream_enriched_events": (["drone_id", "zone_id", "processed_zones"], [(d, i, n) for d, n in ((-1, 0), (1, 5), (1, 5)) for i in FILES]),
     "stream_event_type_counts": (["event_type", "count"], [("zone_claimed", 5), ("zone_discovered", 5), ("zone_processed", 5)]),
     "stream_spatial_density": (["x_bin", "y_bin", "count"], [(0, 0, 3), (15, 15, 3), (30, 30, 3), (45, 45, 3), (59, 59, 3)]),
+    "stream_zone_funnel": (["discovered_zones", "claimed_zones", "processed_zones", "claim_rate"], [(5, 5, 5, 1.0)]),
 }
 
 
