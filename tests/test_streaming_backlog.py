@@ -19,6 +19,7 @@ EXPECTED = {
     "stream_event_type_counts": (["event_type", "count"], [("zone_claimed", 5), ("zone_discovered", 5), ("zone_processed", 5)]),
     "stream_spatial_density": (["x_bin", "y_bin", "count"], [(0, 0, 3), (15, 15, 3), (30, 30, 3), (45, 45, 3), (59, 59, 3)]),
     "stream_zone_funnel": (["discovered_zones", "claimed_zones", "processed_zones", "claim_rate"], [(5, 5, 5, 1.0)]),
+    "stream_zone_processing_times": (["zone_id", "drone_id", "processing_duration_sec"], [(i, 1, 1.0) for i in FILES]),
 }
 
 
