@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import sys
 from array import array
 
@@ -19,8 +20,10 @@ from pyspark.sql import SparkSession
 #: Words whose ids a task remembers; about 150 bytes each. Later words are encoded when they occur.
 REMEMBERED_WORDS = 1_000_000
 
-_MARKS = b".,;:!?"
-_PROBE = "One two'll  THREE,four Five. six!? seven;\n\n5 67\t#ab <x> é́té Été, \r\nend."
+# Punctuation that stands apart from the letters before it.
+_MARKS = b".,;:!?\"#$%&()*+-/<=>@[\\]^`{|}~"
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = "One two'll  THREE,four Five. six!? seven;\n\n5 67\t#ab <x> é́té Été, \r\nend. a\"b\" c# d$ e% f& (g) h* i+ j- k/ l= m@ [n] o\\ p^ q` {r} s| t~ u.*)"
 
 
 class WordEncoder:
@@ -33,9 +36,20 @@ class WordEncoder:
         self._any = Tokenizer.from_str(model)
         # Words of a-z alone pass the text preparation unchanged; without it they encode faster.
         self._letters = Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None, "pre_tokenizer": None}))
+        self._latin = self._without_splitting(json.loads(model))
         self._remembered = remembered
         self._ids: dict[bytes, bytes] = {b"": b""}
 
+    def _without_splitting(self, model: dict):
+        """A faster tokenizer for single lower-case words with accents, if it gives them the same ids."""
+        steps = (model.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        kept = {"type": "Sequence", "pretokenizers": [s for s in steps if s["type"] != "Split"]}
+        fast = type(self._any).from_str(json.dumps(model | {"normalizer": None, "pre_tokenizer": kept}))
+        letters = [c for c in map(chr, range(0xC0, 0x100)) if _LATIN.fullmatch(c)]
+        ids = lambda encoder, word: encoder.encode(word, add_special_tokens=False).ids
+        same = all(ids(fast, f"a{c.lower()}b") == ids(self._any, f"a{c}b") for c in letters)
+        return fast if same else self._any
+
     def check(self) -> None:
         """Raise ValueError if the words' ids are not the ids of the text they make up."""
         whole = self._any.encode(_PROBE, add_special_tokens=False).ids
@@ -60,12 +74,15 @@ class WordEncoder:
             bare = word.rstrip(_MARKS)
             if bare.isalpha():
                 parts[word] = bare.lower(), word[len(bare) :]
+            elif not bare.isascii() and _LATIN.fullmatch(text := bare.decode("utf-8")):
+                parts[word] = text.lower().encode("utf-8"), word[len(bare) :]
             else:
                 other.append(word)
         bare = [w for w in {b for b, _ in parts.values()} if w not in self._ids]
         other += {m for _, m in parts.values() if m not in self._ids}
         found = {}
-        for encoder, some in ((self._letters, bare), (self._any, other)):
+        plain, accented = [w for w in bare if w.isascii()], [w for w in bare if not w.isascii()]
+        for encoder, some in ((self._letters, plain), (self._latin, accented), (self._any, other)):
             encoded = encoder.encode_batch_fast([w.decode("utf-8") for w in some], add_special_tokens=False)
             found.update(zip(some, [_packed(e.ids) for e in encoded], strict=True))
         get = lambda w: found[w] if w in found else self._ids[w]

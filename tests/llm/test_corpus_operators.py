@@ -11,6 +11,7 @@ from swarmlens.llm import chat_format, jobs, line_dedup, packing, paragraph_sket
 from swarmlens.llm.license_scan import LicenseScanner, SuffixAutomaton, scan_licenses
 from swarmlens.llm.license_texts import NOTICES
 from swarmlens.llm.token_ids import WordEncoder
+from tokenizers import Tokenizer
 
 COLUMNS = "doc_id long, text string, source string, size string, copies string, words string, kept string"
 WORDS = "the of river stone walks under bright morning seven candles drift beyond quiet harbour while old maps fold slowly into dusk".split()
@@ -269,3 +270,12 @@ def test_classifier_tells_held_out_texts(spark):
     scored = docs.where("doc_id % 4 = 2").withColumn("score", quality_classifier.scores(docs, model, docs.text)).collect()
     assert all((r.score >= 0.7) == (r.label == 1) for r in scored)
     assert 0 <= model.score(None) <= 1
+
+
+def test_words_with_accents_and_punctuation_have_the_ids_of_their_text(tokenizer):
+    # Made-up words; those with accents are encoded without the steps that split a text.
+    text = "Été, ÀÉÎÕÜ ñandú*** straße\" çà) l'été x×y ÿ÷ señor's día's café-bar ǅ İI ΣΑΣ naïve%%% été él@él_ 7é é7 _é é_"
+    encoder = WordEncoder(open(tokenizer).read())
+    encoder.check()
+    assert encoder._latin is not encoder._any
+    assert encoder.encode(text) == np.array(Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
