@@ -53,10 +53,12 @@ BINARY_FILE_SCHEMA = T.StructType(
 
 
 def landed_file_stream(
-    spark: SparkSession, landing_glob: str, strip_prefix: str = "", max_bytes_per_trigger: int = 1 << 30
+    spark: SparkSession, landing: str, strip_prefix: str = "", max_bytes_per_trigger: int = 1 << 30, names: str = "*.csv"
 ) -> DataFrame:
     """Stream of landed files: path, modification_time, length, content, oldest first.
 
+    Takes files at any depth below the folder `landing` whose names match `names`. Name the folder
+    rather than a pattern of its files: Spark lists a folder at once, but files of a pattern one by one.
     `strip_prefix` is removed from the front of each file URI, so paths read as
     the landing system names them. A batch takes waiting files up to
     `max_bytes_per_trigger` together (one at least), so a backlog of many small files takes few batches.
@@ -66,8 +68,10 @@ def landed_file_stream(
         .schema(BINARY_FILE_SCHEMA)
         .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", names)
         .option("maxFileAge", "36500d")
-        .load(landing_glob)
+        .load(landing)
     )
     path = F.col("path")
     if strip_prefix:

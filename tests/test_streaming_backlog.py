@@ -30,13 +30,17 @@ def land(folder, name, day, *lines):
     os.utime(path, (at, at))
 
 
+def land_backlog(landing, folder_of=lambda i: "."):
+    for i in FILES:
+        at = f"{i},{800 + i},{350 + i}"
+        (landing / folder_of(i)).mkdir(parents=True, exist_ok=True)
+        land(landing / folder_of(i), f"{i}.csv", i + 1, f"{i},zone_discovered,-1,{at},100,SCOUT,0,{i}", f"{i + 1},zone_claimed,1,{at},80,CLAIMING,0,{i}", f"{i + 2},zone_processed,1,{at},80,WORKING,0,{i}")
+
+
 @pytest.mark.parametrize("job", EXPECTED)
 def test_backlog_takes_one_batch(spark, tmp_path, job):
     landing = tmp_path / "landing"
-    landing.mkdir()
-    for i in FILES:
-        at = f"{i},{800 + i},{350 + i}"
-        land(landing, f"{i}.csv", i + 1, f"{i},zone_discovered,-1,{at},100,SCOUT,0,{i}", f"{i + 1},zone_claimed,1,{at},80,CLAIMING,0,{i}", f"{i + 2},zone_processed,1,{at},80,WORKING,0,{i}")
+    land_backlog(landing)
     stream = landed_stream.landed_file_stream(spark, str(landing))
     rows = getattr(landed_stream, job)(spark, stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     columns, expected = EXPECTED[job]
@@ -45,6 +49,17 @@ def test_backlog_takes_one_batch(spark, tmp_path, job):
         assert [f.name for f in commits.iterdir() if f.name.isdigit()] == ["0"]
 
 
+@pytest.mark.parametrize("job", ["stream_drone_leaderboard"])
+def test_files_in_folders_by_day_are_taken(spark, tmp_path, job):
+    landing = tmp_path / "landing"
+    land_backlog(landing, lambda i: f"2026/03/{i + 1:02d}")
+    land(landing, "5.csv.part", 9, "5,zone_discovered,-1,5,805,355,100,SCOUT,0,5")  # still being written
+    stream = landed_stream.landed_file_stream(spark, str(landing))
+    rows = getattr(landed_stream, job)(spark, stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    columns, expected = EXPECTED[job]
+    assert sorted(map(tuple, rows.select(*columns).collect())) == sorted(expected)
+
+
 def test_fleet_status_takes_the_earliest_of_equal_files_in_a_batch(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
