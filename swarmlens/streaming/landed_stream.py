@@ -185,12 +185,12 @@ def stream_zone_processing_times(
     Without an event-time bound on lateness the join keeps every complete claim
     and completion row in its state store.
     """
-    rows = complete_rows(parse_landed(files).select(*EVENT_COLUMNS))
-    t = F.col("event_type")
-    claims = rows.where(t == CLAIMED).select(
+    rows, t = parse_landed(files).select(*EVENT_COLUMNS), F.col("event_type")
+    # The type is looked at first, so that other columns are only parsed in rows of that type.
+    claims = complete_rows(rows.where(t == CLAIMED)).select(
         F.col("zone_id").alias("c_zone"), F.col("timestamp").alias("claimed_at"), "drone_id"
     )
-    completions = rows.where(t == PROCESSED).select(
+    completions = complete_rows(rows.where(t == PROCESSED)).select(
         F.col("zone_id").alias("p_zone"), F.col("timestamp").alias("processed_at")
     )
     pairs = (

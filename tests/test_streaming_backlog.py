@@ -49,7 +49,7 @@ def test_backlog_takes_one_batch(spark, tmp_path, job):
         assert [f.name for f in commits.iterdir() if f.name.isdigit()] == ["0"]
 
 
-@pytest.mark.parametrize("job", ["stream_drone_leaderboard", "stream_event_type_counts", "stream_spatial_density", "stream_zone_funnel"])
+@pytest.mark.parametrize("job", ["stream_drone_leaderboard", "stream_event_type_counts", "stream_spatial_density", "stream_zone_funnel", "stream_zone_processing_times"])
 def test_files_in_folders_by_day_are_taken(spark, tmp_path, job):
     landing = tmp_path / "landing"
     land_backlog(landing, lambda i: f"2026/03/{i + 1:02d}")
