@@ -9,12 +9,12 @@ always splits the same way.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swarmlens.operators.enrich import complete_rows
+from swarmlens.operators.forest import RandomForest, fit_forest
 from swarmlens.plans.storage import checkpointed
 
 INDEXED_COLUMNS = ("event_type", "state", "mode")
@@ -108,26 +108,9 @@ def split(clean: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataF
     )
 
 
-def train_event_classifier(
-    train: DataFrame, num_trees: int = 50, max_depth: int = 10, seed: int = 42
-) -> RandomForestClassificationModel:
-    """Random forest (Gini, 32 bins) predicting `label` from `features`.
-
-    Node ids are cached with the training rows and more nodes are split per
-    pass over the data; neither changes the forest, only how often it rescans.
-    """
-    rf = RandomForestClassifier(
-        labelCol="label",
-        featuresCol="features",
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        seed=seed,
-        impurity="gini",
-        maxBins=32,
-        cacheNodeIds=True,
-        maxMemoryInMB=512,
-    )
-    return rf.fit(train)
+def train_event_classifier(train: DataFrame, num_trees: int = 50, max_depth: int = 10, seed: int = 42) -> RandomForest:
+    """Random forest (Gini, 32 bins) predicting `label` from `features`, for any number of labels."""
+    return fit_forest(train, len(FEATURES), num_trees, max_depth, max_bins=32, seed=seed)
 
 
 class EventClassifier:
@@ -136,15 +119,14 @@ class EventClassifier:
     def __init__(self, events: DataFrame, test_fraction: float = 0.2, seed: int = 42, **forest):
         clean = complete_rows(events)
         self.index = category_index(clean).persist()
-        rows = assemble(with_indexes(split(clean, test_fraction, seed), self.index))
-        # The forest takes any number of labels if the column says how many there are.
-        labels = self.index.where(F.col("column") == "event_type").count()
-        rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": labels}})
-        # Training rescans these rows once per tree level; spread them over every core.
+        rows = with_indexes(split(clean, test_fraction, seed), self.index)
+        # Training and scoring read these rows several times; spread them over every core.
         parallelism = events.sparkSession.sparkContext.defaultParallelism
         if rows.rdd.getNumPartitions() < parallelism:
             rows = rows.repartition(parallelism)
-        self.rows = rows.persist()
+        # Vectors are larger than the columns they are made of, so they are not kept.
+        self.indexed = rows.persist()
+        self.rows = assemble(self.indexed)
         self.train = self.rows.where(F.col("split") == "train")
         self.test = self.rows.where(F.col("split") == "test")
         self.model = train_event_classifier(self.train, seed=seed, **forest)
@@ -200,7 +182,7 @@ class EventClassifier:
         return self.predict(rows)
 
     def unpersist(self) -> None:
-        self.rows.unpersist()
+        self.indexed.unpersist()
         self.index.unpersist()
 
 
