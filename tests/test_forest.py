@@ -53,3 +53,10 @@ def test_votes_of_rare_labels_count():
     leaves, labels, n = np.array([0, 0, 0, 1, 1, 1]), np.array([0, 9, 7, 1, 9, 8]), np.array([5, 4, 1, 5, 4, 1])
     model = forest.RandomForest([np.array([0.0])], [], leaves, labels, n, trees=2)
     assert model.predict(np.array([[0.0], [1.0]])).tolist() == [9.0, 9.0]
+
+
+def test_accuracy_counts_every_row_with_many_types(many_types):
+    row = many_types.accuracy().first()
+    assert row.train_rows + row.test_rows == 72000
+    # The types seen once cannot be foretold.
+    assert 0.6 <= row.accuracy <= 0.7
