@@ -60,3 +60,9 @@ def test_accuracy_counts_every_row_with_many_types(many_types):
     assert row.train_rows + row.test_rows == 72000
     # The types seen once cannot be foretold.
     assert 0.6 <= row.accuracy <= 0.7
+
+
+def test_report_lists_every_one_of_many_types(many_types):
+    row = many_types.report().agg(F.count("*").alias("types"), F.sum("test_rows").alias("test"), F.sum("predicted_rows").alias("predicted")).first()
+    assert row.types == 24002
+    assert row.test == row.predicted == many_types.test.count()
