@@ -66,3 +66,9 @@ def test_report_lists_every_one_of_many_types(many_types):
     row = many_types.report().agg(F.count("*").alias("types"), F.sum("test_rows").alias("test"), F.sum("predicted_rows").alias("predicted")).first()
     assert row.types == 24002
     assert row.test == row.predicted == many_types.test.count()
+
+
+def test_scoring_new_events_with_many_types(spark, many_types):
+    scored = many_types.score(spark.sql(EVENTS).where("event_type in ('even', 'odd')"))
+    row = scored.agg(F.count("*").alias("n"), F.avg((F.col("event_type") == F.col("predicted_event_type")).cast("double")).alias("right")).first()
+    assert row.n == 48000 and row.right >= 0.98
