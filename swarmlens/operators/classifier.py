@@ -9,7 +9,6 @@ always splits the same way.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,8 +89,8 @@ def with_indexes(rows: DataFrame, index: DataFrame, label: bool = True) -> DataF
 
 
 def assemble(rows: DataFrame, features=FEATURES) -> DataFrame:
-    """Add the `features` vector from the numeric feature columns, in order."""
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    """Add the array `features` of the numeric feature columns as doubles, in order."""
+    return rows.withColumn("features", F.array(*[F.col(c).cast("double") for c in features]))
 
 
 def feature_vectors(events: DataFrame) -> DataFrame:
@@ -124,7 +123,7 @@ class EventClassifier:
         parallelism = events.sparkSession.sparkContext.defaultParallelism
         if rows.rdd.getNumPartitions() < parallelism:
             rows = rows.repartition(parallelism)
-        # Vectors are larger than the columns they are made of, so they are not kept.
+        # The features repeat other columns, so they are not kept.
         self.indexed = rows.persist()
         self.rows = assemble(self.indexed)
         self.train = self.rows.where(F.col("split") == "train")

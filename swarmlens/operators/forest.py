@@ -17,7 +17,6 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +47,7 @@ def _places(bins: np.ndarray, start: np.ndarray, levels: list[tuple[np.ndarray,
     """Each row's node, counted from the left, below the `levels` of a tree. `start`: where in `bins` a row begins."""
     at = np.zeros(len(start), np.int64)
     for feature, cut in levels:
-        above = bins.take(start + feature[tree].take(at)) > cut[tree].take(at)
+        above = bins[start + feature[tree][at]] > cut[tree][at]
         at += at
         at += above
     return at
@@ -104,7 +103,8 @@ def _counts(chunks: DataFrame, seed: int, levels: list, n_features: int, max_bin
     """
     trees, width = opened.shape
     slots, size = (1, 1) if tried is None else (tried.shape[2], max_bins)
-    draws = _poisson_table()
+    draws = _poisson_table().astype(float)
+    undrawn = np.count_nonzero(draws == 0)
 
     def entries(tree, slot, cell, label, n):
         node, at_bin = np.divmod(cell, size)
@@ -122,19 +122,21 @@ def _counts(chunks: DataFrame, seed: int, levels: list, n_features: int, max_bin
                 coded = (bins.reshape(-1, n_features).astype(np.uint16) * FREQUENT + low[:, None].astype(np.uint16)).ravel()
                 rare_entries = []
                 for tree in range(trees):
-                    n = draws.take(np.random.default_rng([seed, chunk, tree]).integers(0, 1 << 16, len(labels), np.uint16))
-                    drawn = np.flatnonzero(n)
+                    # Two numbers of 16 bits are taken from each of 32; the lowest ones draw a row no time.
+                    number = np.random.default_rng([seed, chunk, tree]).integers(0, 1 << 32, (len(labels) + 1) // 2, np.uint32)
+                    number = number.astype("<u4", copy=False).view("<u2")[: len(labels)]
+                    drawn = np.flatnonzero(number >= undrawn)
                     start = drawn * n_features
                     at = _places(bins, start, levels, tree)
                     if not opened[tree].all():
-                        live = np.flatnonzero(opened[tree].take(at))
-                        drawn, start, at = drawn.take(live), start.take(live), at.take(live)
-                    label, n = labels.take(drawn), n.take(drawn).astype(float)
+                        live = np.flatnonzero(opened[tree][at])
+                        drawn, start, at = drawn[live], start[live], at[live]
+                    label, n = labels[drawn], draws[number[drawn]]
                     rare = np.flatnonzero(label >= FREQUENT)
                     rare_n, n[rare] = n[rare], 0
                     first = at * (size * FREQUENT)
                     for slot in range(slots):
-                        code = low.take(drawn) if tried is None else coded.take(start + tried[tree, :, slot].take(at))
+                        code = low[drawn] if tried is None else coded[start + tried[tree, :, slot][at]]
                         cell = first + code
                         frequent[tree, slot] += np.bincount(cell, n, frequent.shape[2]).astype(np.int32)
                         same = np.full(len(rare), tree), np.full(len(rare), slot)
@@ -222,27 +224,26 @@ class RandomForest:
         return out.astype(np.float64)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the label predicted from their `features`, as `prediction`."""
+        """`rows` with the label predicted from their array `features`, as `prediction`."""
         predict = F.arrow_udf(lambda x: pa.array(self.predict(_matrix(x)) if len(x) else [], pa.float64()), "double")
-        return rows.withColumn("prediction", predict(vector_to_array("features")))
+        return rows.withColumn("prediction", predict("features"))
 
 
 def fit_forest(train: DataFrame, n_features: int, num_trees: int, max_depth: int, max_bins: int, seed: int) -> RandomForest:
-    """Random forest predicting `label` from the vector `features`.
+    """Random forest predicting `label` from `features`, an array of doubles.
 
     Every tree draws as many rows as there are, with replacement, and tries the square root
     of the number of features, rounded up, at each node.
     """
-    rows = train.select(F.col("label").cast("int").alias("label"), vector_to_array("features").alias("_x"))
+    rows = train.select(F.col("label").cast("int").alias("label"), F.col("features").alias("_x"))
     edges = _bin_edges(rows, n_features, max_bins)
-    chunks = _chunks(rows, edges).persist()
-    # Counts of chunks read by one task are added up before they are shuffled.
-    read = chunks.coalesce(2 * train.sparkSession.sparkContext.defaultParallelism)
+    # Dealt out evenly, as every level reads them. Counts of one task's chunks are added up before they are shuffled.
+    chunks = _chunks(rows, edges).repartition(2 * train.sparkSession.sparkContext.defaultParallelism).persist()
     random, levels, opened = np.random.default_rng(seed), [], np.ones((num_trees, 1), bool)
     for _ in range(max_depth):
         width = opened.shape[1]
         tried = random.random((num_trees, width, n_features)).argsort(axis=2)[:, :, : math.ceil(math.sqrt(n_features))]
-        found = _best_splits(_counts(read, seed, levels, n_features, max_bins, opened, tried)).toPandas()
+        found = _best_splits(_counts(chunks, seed, levels, n_features, max_bins, opened, tried)).toPandas()
         if found.empty:
             break
         tree, node = np.divmod(found["node"].to_numpy(), width)
@@ -251,6 +252,6 @@ def fit_forest(train: DataFrame, n_features: int, num_trees: int, max_depth: int
         levels.append((feature, cut))
         opened = np.repeat(cut < LAST_BIN, 2, axis=1)
     every = np.ones((num_trees, 1 << len(levels)), bool)
-    leaves = _counts(read, seed, levels, n_features, max_bins, every, None).toPandas()
+    leaves = _counts(chunks, seed, levels, n_features, max_bins, every, None).toPandas()
     chunks.unpersist()
     return RandomForest(edges, levels, *(leaves[c].to_numpy() for c in ("node", "label", "n")), num_trees)

@@ -48,6 +48,13 @@ def test_splits_are_those_of_least_gini_impurity(spark):
         assert gain[node, slot, cut] == pytest.approx(max(v for k, v in gain.items() if k[0] == node))
 
 
+def test_forest_is_fitted_on_arrays_of_features(spark):
+    # Made-up rows, all in one partition: the label is told by the second feature alone.
+    rows = spark.range(2000, numPartitions=1).selectExpr("CAST(id % 2 AS DOUBLE) AS label", "array(CAST(id % 7 AS DOUBLE), CAST(id % 2 AS DOUBLE)) AS features")
+    model = forest.fit_forest(rows, 2, num_trees=3, max_depth=2, max_bins=32, seed=1)
+    assert model.transform(rows).where("prediction != label").isEmpty()
+
+
 def test_votes_of_rare_labels_count():
     # Two trees without splits: label 9 has the largest sum, though never the largest share.
     leaves, labels, n = np.array([0, 0, 0, 1, 1, 1]), np.array([0, 9, 7, 1, 9, 8]), np.array([5, 4, 1, 5, 4, 1])
