@@ -27,7 +27,8 @@ def category_index(clean: DataFrame) -> DataFrame:
     code-point order. Values are range-partitioned in index order, and each gets
     its partition's offset plus its rank inside it, so no task ranks a whole column.
     """
-    pairs = clean.select(
+    # Equal rows are counted first, so that few have to be taken apart.
+    pairs = clean.groupBy(*INDEXED_COLUMNS).agg(F.count("*").alias("n")).select(
         F.explode(
             F.array(
                 *[
@@ -35,10 +36,11 @@ def category_index(clean: DataFrame) -> DataFrame:
                     for c in INDEXED_COLUMNS
                 ]
             )
-        ).alias("p")
-    ).select("p.column", "p.value")
+        ).alias("p"),
+        "n",
+    ).select("p.column", "p.value", "n")
     # Saved first: range partitioning samples the counts before it deals them out.
-    counts = checkpointed(pairs.groupBy("column", "value").agg(F.count("*").alias("n")))
+    counts = checkpointed(pairs.groupBy("column", "value").agg(F.sum("n").alias("n")))
     order = [F.desc("n"), F.asc("value")]
     # Saved again, so every later step sees the same range partition of each value.
     ranged = checkpointed(counts.repartitionByRange("column", *order).withColumn("_pid", F.spark_partition_id()))

@@ -47,5 +47,14 @@ def test_index_ranks_ties_by_value_across_partitions(spark):
     assert found == expected | {("event_type", "e"): (450, 0), ("mode", "1"): (450, 0)}
 
 
+def test_equal_rows_are_counted_before_they_are_taken_apart(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(classifier, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    rows = spark.range(100).selectExpr("'e' AS event_type", "concat('s', id % 3) AS state", "1 AS mode")
+    classifier.category_index(rows)
+    above, below = plans[0].split("Generate explode")
+    assert "Aggregate" in above and "Aggregate" in below
+
+
 def test_index_of_no_rows_is_empty(spark):
     assert classifier.category_index(spark.createDataFrame([], "event_type string, state string, mode int")).isEmpty()
